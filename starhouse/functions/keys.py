@@ -24,3 +24,12 @@ def surrogate_key(natural_key: Column | str, namespace: str | None = None) -> Co
     if namespace is not None:
         value = F.concat(F.lit(f"{namespace}:"), value)
     return F.conv(F.substring(F.md5(value), 1, 15), 16, 10).cast("bigint")
+
+
+def surrogate_key_value(natural_key: str, namespace: str | None = None) -> int:
+    """The id :func:`surrogate_key` gives ``natural_key``, computed without Spark (for
+    report parameters)."""
+    import hashlib
+
+    text = natural_key if namespace is None else f"{namespace}:{natural_key}"
+    return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:15], 16)

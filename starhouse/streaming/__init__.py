@@ -1,0 +1,19 @@
+"""Structured Streaming jobs that keep warehouse tables current as reviews arrive."""
+
+from starhouse.streaming.reviews import (
+    MonthlyRatingSink,
+    ReviewTableSink,
+    read_monthly_rating,
+    read_review_table,
+    run_review_stream,
+    survivor_updates,
+)
+
+__all__ = [
+    "MonthlyRatingSink",
+    "ReviewTableSink",
+    "read_monthly_rating",
+    "read_review_table",
+    "run_review_stream",
+    "survivor_updates",
+]
