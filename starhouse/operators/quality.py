@@ -83,20 +83,24 @@ def business_attribute_profile(businesses: DataFrame) -> DataFrame:
     return stacked.groupBy("attribute", "raw_value", "parsed").agg(F.count(F.lit(1)).alias("businesses"))
 
 
-# Relative standard deviation of the HyperLogLog++ sketch: 1% gives an error far below
-# the 5% bound for every count, and counts up to a few thousand are exact in practice.
-ELITE_COUNT_RSD = 0.01
+# Size of the HLL sketches (2^16 registers when dense): relative standard error about 0.4%,
+# so the 5% bound is more than ten standard errors. Small sets stay exact coupon lists.
+ELITE_COUNT_LG_K = 16
 
 
 def approx_elite_count(business: DataFrame, review: DataFrame, elite: DataFrame) -> DataFrame:
-    """Estimated distinct elite authors per business, from HyperLogLog sketches merged
-    map-side: the reviews are aggregated once per business without a per-author shuffle."""
+    """Estimated distinct elite authors per business, from HLL sketches merged map-side:
+    the reviews are aggregated once per business without a per-author shuffle.
+
+    The DataSketches HLL sketch keeps a small set of distinct hashes exactly (list and set
+    modes) and switches to registers only for large sets, so small counts are exact
+    where a register-only sketch would merge colliding authors."""
     elite_users = elite.select("user_id").distinct()
     elite_reviews = review.where(F.col("business_id").isNotNull()).select("business_id", "user_id").join(
         elite_users, "user_id", "left_semi"
     )
     estimates = elite_reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", ELITE_COUNT_RSD).alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", ELITE_COUNT_LG_K)).alias("estimate")
     )
     return business.select("business_id").join(estimates, "business_id", "left").select(
         "business_id", F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("elite_count_estimate")
