@@ -11,10 +11,12 @@ review rows; here the same values come from aggregates:
   average a
 * elite_count         = distinct authors with k > 0
 
-Reviews are aggregated first per (business, author) and then per business. Both steps
-have a map-side partial aggregation, so a business with a large share of all reviews is
-reduced before any shuffle and no task receives one group whole. The distinct author
-count falls out of the first step instead of needing a separate distinct aggregation.
+Reviews are aggregated first per (business, author), then joined to the authors' elite
+weights, then aggregated per business. Both aggregations have a map-side partial step,
+so neither a business nor an author holding a large share of all reviews reaches one
+task whole, and the join sees one row per (business, author) instead of one per review.
+The distinct author count falls out of the first step instead of needing a separate
+distinct aggregation.
 """
 
 from __future__ import annotations
@@ -50,10 +52,39 @@ def author_weights(elite: DataFrame) -> DataFrame:
     return elite.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"), F.max("average_stars").alias("a"))
 
 
-def weighted_reviews(review: DataFrame, elite: DataFrame) -> DataFrame:
-    """Review rows with the author's k (0 when the author has no elite row) and a."""
-    cols = review.select("business_id", "user_id", "stars", "useful")
-    joined = cols.join(author_weights(elite), "user_id", "left")
+def author_review_sums(review: DataFrame) -> DataFrame:
+    """Per (business, author): unweighted review counts and sums.
+
+    Aggregating before the author weights are joined keeps the join small and skew-free:
+    an author with millions of reviews contributes one row per business reviewed, and
+    the partial aggregation combines rows map-side before the shuffle."""
+    stars, useful = F.col("stars"), F.col("useful")
+
+    def for_useful(value: int, expr):
+        return F.when(useful == value, expr)
+
+    return (
+        review.where(F.col("business_id").isNotNull())
+        .groupBy("business_id", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(stars).alias("n_stars"),
+            F.sum(stars).alias("s_stars"),
+            F.sum(useful).alias("s_useful"),
+            F.count(for_useful(1, F.lit(1))).alias("n_useful_1"),
+            F.count(for_useful(0, F.lit(1))).alias("n_useful_0"),
+            F.sum(for_useful(1, stars)).alias("s_stars_1"),
+            F.count(for_useful(1, stars)).alias("n_stars_1"),
+            F.sum(for_useful(0, stars)).alias("s_stars_0"),
+            F.count(for_useful(0, stars)).alias("n_stars_0"),
+        )
+    )
+
+
+def weighted_author_sums(review: DataFrame, elite: DataFrame) -> DataFrame:
+    """:func:`author_review_sums` with the author's k (0 when the author has no elite
+    row) and average a."""
+    joined = author_review_sums(review).join(author_weights(elite), "user_id", "left")
     return joined.withColumn("k", F.coalesce(F.col("k"), F.lit(0)))
 
 
@@ -62,26 +93,19 @@ def business_review_measures(review: DataFrame, elite: DataFrame, weighted: bool
 
     With ``weighted`` each review counts w = max(k, 1) times and an author's average k
     times, as the warehouse's join does; otherwise every review counts once."""
-    rows = weighted_reviews(review.where(F.col("business_id").isNotNull()), elite)
+    rows = weighted_author_sums(review, elite)
     k = F.col("k")
     w = F.greatest(k, F.lit(1)) if weighted else F.lit(1)
     v = k if weighted else F.lit(1)
     elite_known = (k > 0) & F.col("a").isNotNull()
-    per_author = rows.groupBy("business_id", "user_id").agg(
-        F.sum(F.when(F.col("stars").isNotNull(), w * F.col("stars"))).alias("star_sum"),
-        F.sum(F.when(F.col("stars").isNotNull(), w)).alias("star_weight"),
-        F.sum(F.when(F.col("useful").isNotNull(), w * F.col("useful"))).alias("useful_sum"),
-        F.sum(F.when(elite_known, v.cast("int") * as_decimal(F.col("a"), AVERAGE_SCALE, 18))).alias("elite_sum"),
-        F.sum(F.when(elite_known, v)).alias("elite_weight"),
-        F.max(k).alias("k"),
-    )
-    return per_author.groupBy("business_id").agg(
-        F.sum("star_sum").alias("star_sum"),
-        F.sum("star_weight").alias("star_weight"),
-        F.sum("useful_sum").alias("useful_sum"),
-        F.sum("elite_sum").alias("elite_sum"),
-        F.sum("elite_weight").alias("elite_weight"),
-        F.count(F.when(F.col("k") > 0, F.lit(1))).alias("elite_count"),
+    a = as_decimal(F.col("a"), AVERAGE_SCALE, 18)
+    return rows.groupBy("business_id").agg(
+        F.sum(w * F.col("s_stars")).alias("star_sum"),
+        F.sum(F.when(F.col("n_stars") > 0, w * F.col("n_stars"))).alias("star_weight"),
+        F.sum(w * F.col("s_useful")).alias("useful_sum"),
+        F.sum(F.when(elite_known, (v * F.col("n")).cast("decimal(18,0)") * a)).alias("elite_sum"),
+        F.sum(F.when(elite_known, v * F.col("n"))).alias("elite_weight"),
+        F.count(F.when(k > 0, F.lit(1))).alias("elite_count"),
     )
 
 
@@ -136,20 +160,20 @@ def business_review_activity(review: DataFrame, elite: DataFrame) -> DataFrame:
     Columns: reviews (dim_review rows), joined (Σ w), useful_k / not_useful_k (Σ k over
     reviews voted useful exactly once / not at all), and for the elite rating means the
     sums Σ k·stars and Σ k over such reviews with known stars."""
-    rows = weighted_reviews(review.where(F.col("business_id").isNotNull()), elite)
+    rows = weighted_author_sums(review, elite)
     k = F.col("k")
-    stars_known = F.col("stars").isNotNull() & (k > 0)
+    elite_author = k > 0
 
-    def only(useful_value: int, value):
-        return F.when(F.col("useful") == useful_value, value)
+    def elite_sum(column: str):
+        return F.sum(F.when(elite_author, k * F.col(column)))
 
     return rows.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.sum(F.greatest(k, F.lit(1))).alias("joined"),
-        F.coalesce(F.sum(only(1, k)), F.lit(0)).alias("useful_k"),
-        F.coalesce(F.sum(only(0, k)), F.lit(0)).alias("not_useful_k"),
-        F.sum(F.when(stars_known & (F.col("useful") == 1), k * F.col("stars"))).alias("useful_star_sum"),
-        F.sum(F.when(stars_known & (F.col("useful") == 1), k)).alias("useful_star_weight"),
-        F.sum(F.when(stars_known & (F.col("useful") == 0), k * F.col("stars"))).alias("not_useful_star_sum"),
-        F.sum(F.when(stars_known & (F.col("useful") == 0), k)).alias("not_useful_star_weight"),
+        F.sum("n").alias("reviews"),
+        F.sum(F.greatest(k, F.lit(1)) * F.col("n")).alias("joined"),
+        F.coalesce(F.sum(k * F.col("n_useful_1")), F.lit(0)).alias("useful_k"),
+        F.coalesce(F.sum(k * F.col("n_useful_0")), F.lit(0)).alias("not_useful_k"),
+        elite_sum("s_stars_1").alias("useful_star_sum"),
+        F.sum(F.when(elite_author & (F.col("n_stars_1") > 0), k * F.col("n_stars_1"))).alias("useful_star_weight"),
+        elite_sum("s_stars_0").alias("not_useful_star_sum"),
+        F.sum(F.when(elite_author & (F.col("n_stars_0") > 0), k * F.col("n_stars_0"))).alias("not_useful_star_weight"),
     )
