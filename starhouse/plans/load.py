@@ -9,6 +9,7 @@ lineage and avoids computing the review table twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,32 +31,36 @@ class LoadResult:
     checkins: DataFrame
 
 
-def load_warehouse(sources: Sources, root: str) -> LoadResult:
+def load_warehouse(sources: Sources, root: str, parallel_writes: int = 4) -> LoadResult:
     """Build and replace all nine tables under ``root``; return the committed row counts.
 
-    The check-in log gets its ids (``dim_checkin``) but, like in the original load, is
-    not written."""
+    The eight tables that do not depend on each other are written as concurrent Spark
+    jobs (``parallel_writes`` at a time), so small dimension jobs do not leave the
+    cluster idle; the fact is then built from the stored review, elite, bridge and
+    business tables. The check-in log gets its ids (``dim_checkin``) but, like in the
+    original load, is not written."""
     spark = sources.businesses.sparkSession
     b = sources.businesses
     version = new_version()
-    paths: dict[str, str] = {}
-
-    def write(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = write_versioned(df, root, name, version)
-        return spark.read.parquet(paths[name])
-
-    write("category", dims.dim_category(b))
-    business = write("business", dims.dim_business(b))
-    bridge = write("business_category", dims.bridge_business_category(b))
-    write("service", dims.dim_service(b))
-    write("accessibility", dims.dim_accessibility(b))
-    write("restaurant", dims.dim_restaurant(b))
-    review = write("review", dims.dim_review(sources.reviews, sources.elite_years))
-    elite = write("elite", dims.dim_elite(sources.elite_years, sources.reviewers))
-    write("tendency", fact_tendency(business, review, elite, bridge))
+    independent = {
+        "category": dims.dim_category(b),
+        "business": dims.dim_business(b),
+        "business_category": dims.bridge_business_category(b),
+        "service": dims.dim_service(b),
+        "accessibility": dims.dim_accessibility(b),
+        "restaurant": dims.dim_restaurant(b),
+        "review": dims.dim_review(sources.reviews, sources.elite_years),
+        "elite": dims.dim_elite(sources.elite_years, sources.reviewers),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = {n: pool.submit(write_versioned, df, root, n, version) for n, df in independent.items()}
+        paths = {n: f.result() for n, f in futures.items()}
+    stored = {n: spark.read.parquet(p) for n, p in paths.items()}
+    fact = fact_tendency(stored["business"], stored["review"], stored["elite"], stored["business_category"])
+    paths["tendency"] = write_versioned(fact, root, "tendency", version)
     counts = commit_load(spark, root, version, paths)
-    stored = Warehouse.from_tables({n: spark.read.parquet(p) for n, p in paths.items()})
-    return LoadResult(version, counts, stored, dims.dim_checkin(sources.checkins))
+    warehouse = Warehouse.from_tables({n: spark.read.parquet(p) for n, p in paths.items()})
+    return LoadResult(version, counts, warehouse, dims.dim_checkin(sources.checkins))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
