@@ -157,9 +157,11 @@ def business_review_activity(review: DataFrame, elite: DataFrame) -> DataFrame:
     """Per business, the review counts behind the state activity reports.
 
     Each review r stands for w_r = max(k_r, 1) rows of the business-review-elite join.
-    Columns: reviews (dim_review rows), joined (Σ w), useful_k / not_useful_k (Σ k over
-    reviews voted useful exactly once / not at all), and for the elite rating means the
-    sums Σ k·stars and Σ k over such reviews with known stars."""
+    Columns: reviews (dim_review rows), joined (Σ w), star_sum / star_weight (the fact's
+    Σ w·stars and Σ w, so its average_stars can be derived in the same pass),
+    useful_k / not_useful_k (Σ k over reviews voted useful exactly once / not at all),
+    and for the elite rating means the sums Σ k·stars and Σ k over such reviews with
+    known stars."""
     rows = weighted_author_sums(review, elite)
     k = F.col("k")
     elite_author = k > 0
@@ -167,9 +169,12 @@ def business_review_activity(review: DataFrame, elite: DataFrame) -> DataFrame:
     def elite_sum(column: str):
         return F.sum(F.when(elite_author, k * F.col(column)))
 
+    w = F.greatest(k, F.lit(1))
     return rows.groupBy("business_id").agg(
         F.sum("n").alias("reviews"),
-        F.sum(F.greatest(k, F.lit(1)) * F.col("n")).alias("joined"),
+        F.sum(w * F.col("n")).alias("joined"),
+        F.sum(w * F.col("s_stars")).alias("star_sum"),
+        F.sum(F.when(F.col("n_stars") > 0, w * F.col("n_stars"))).alias("star_weight"),
         F.coalesce(F.sum(k * F.col("n_useful_1")), F.lit(0)).alias("useful_k"),
         F.coalesce(F.sum(k * F.col("n_useful_0")), F.lit(0)).alias("not_useful_k"),
         elite_sum("s_stars_1").alias("useful_star_sum"),

@@ -35,13 +35,6 @@ def primary_key_summary(table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def orphan_count(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """One row: child rows whose non-NULL ``column`` matches no parent value."""
-    keys = parent.select(column).where(F.col(column).isNotNull()).distinct()
-    orphans = child.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -65,20 +58,41 @@ def audit_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(rows)
 
 
-def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per declared foreign key: child rows whose key has no parent (eight rows)."""
-    rows = []
+def _orphans_by_child(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(child, key_column, parent, orphan_rows) for every declared foreign key, with one
+    pass over each child table.
+
+    A child's key columns are left-joined to the distinct key values of each parent (so
+    rows are never multiplied), all its orphan counts come from one aggregation, and the
+    one-row result is unpivoted into one row per key."""
+    children: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in FOREIGN_KEYS:
-        o = orphan_count(tables[child], column, tables[parent])
-        rows.append(
-            o.select(
+        children.setdefault(child, []).append((column, parent))
+    per_child = []
+    for child, checks in children.items():
+        rows = tables[child].select(*dict.fromkeys(c for c, _ in checks))
+        counts = []
+        for i, (column, parent) in enumerate(checks):
+            keys = tables[parent].select(column).where(F.col(column).isNotNull()).distinct()
+            rows = rows.join(keys.withColumn(f"_found{i}", F.lit(True)), column, "left")
+            orphan = F.col(column).isNotNull() & F.col(f"_found{i}").isNull()
+            counts.append(F.count(F.when(orphan, F.lit(1))).alias(column))
+        summary = rows.agg(*counts)
+        parents = F.create_map(*[F.lit(x) for column, parent in checks for x in (column, parent)])
+        per_child.append(
+            summary.unpivot([], [c for c, _ in checks], "key_column", "orphan_rows").select(
                 F.lit(child).alias("child"),
-                F.lit(column).alias("key_column"),
-                F.lit(parent).alias("parent"),
+                "key_column",
+                parents[F.col("key_column")].alias("parent"),
                 F.col("orphan_rows").cast("bigint"),
             )
         )
-    return _union(rows)
+    return _union(per_child)
+
+
+def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per declared foreign key: child rows whose key has no parent (eight rows)."""
+    return _orphans_by_child(tables)
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,15 +110,13 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
                 (F.col("null_rows") + F.col("surplus_rows")).cast("bigint").alias("violations"),
             )
         )
-    for child, column, parent in FOREIGN_KEYS:
-        o = orphan_count(tables[child], column, tables[parent])
-        rows.append(
-            o.select(
-                F.lit(child).alias("table_name"),
-                F.lit("foreign").alias("kind"),
-                F.lit(column).alias("key_columns"),
-                F.lit(parent).alias("parent"),
-                F.col("orphan_rows").cast("bigint").alias("violations"),
-            )
+    rows.append(
+        _orphans_by_child(tables).select(
+            F.col("child").alias("table_name"),
+            F.lit("foreign").alias("kind"),
+            F.col("key_column").alias("key_columns"),
+            "parent",
+            F.col("orphan_rows").alias("violations"),
         )
+    )
     return _union(rows)

@@ -3,17 +3,11 @@ estimate of elite reviewers per business."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions import lenient_flag, letters_only, unquote_wifi
-from starhouse.operators.dimensions import (
-    MAX_TEXT_CHARS,
-    SURVIVOR_ORDER,
-    elite_first_year,
-    keep_one_per_review,
-    nulls_last_key,
-)
+from starhouse.operators.dimensions import MAX_TEXT_CHARS, SURVIVOR_ORDER, elite_first_year, nulls_last_key
 from starhouse.operators.skew import repeat_rows
 from starhouse.sources.schemas import PARSED_ATTRIBUTES, WIFI
 
@@ -24,11 +18,12 @@ def review_rejections(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     """Every source review row left out of the review table, with the first reason that
     applies: not_elite, null_text, too_long, duplicate_id.
 
-    Rows that pass the filters are compared with the survivor of their review_id (the
-    same rule as the review table). Rows that differ from it are duplicates; of the rows
-    identical to it, all but one are. Those surplus copies are generated by
-    :func:`repeat_rows`, which spreads a large count over many tasks, so a review_id
-    repeated millions of times never lands whole in one task."""
+    One scan: rows are grouped by (review_id, user_id, business_id, reason) with their
+    count and smallest survivor key (partial aggregation first, so a review_id repeated
+    millions of times is reduced map-side). The survivor of a review_id is the smallest
+    key over its passing groups; every passing row except one copy of the survivor is a
+    duplicate. The output copies are generated by :func:`repeat_rows`, which spreads a
+    large count over many tasks."""
     authors = elite_first_year(elite_years).withColumn("_elite", F.lit(True))
     rows = reviews.join(authors, "user_id", "left")
     reason = (
@@ -36,7 +31,7 @@ def review_rejections(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
         .when(F.col("text").isNull(), F.lit("null_text"))
         .when(F.length("text") >= MAX_TEXT_CHARS, F.lit("too_long"))
     )
-    classified = rows.select(
+    cleaned = rows.select(
         "review_id",
         "user_id",
         "year",
@@ -47,27 +42,22 @@ def review_rejections(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
         F.to_date("date").alias("date"),
         reason.alias("reason"),
     )
-    filtered = classified.where(F.col("reason").isNotNull()).select("review_id", "user_id", "business_id", "reason")
-
-    passed = classified.where(F.col("reason").isNull()).drop("reason")
-    survivors = keep_one_per_review(passed).select(
-        "review_id", nulls_last_key(*SURVIVOR_ORDER).alias("_best")
-    )
-    marked = passed.select("review_id", "user_id", "business_id", nulls_last_key(*SURVIVOR_ORDER).alias("_key")).join(
-        survivors, "review_id"
-    )
-    differing = marked.where(F.col("_key") != F.col("_best")).select(
-        "review_id", "user_id", "business_id", F.lit("duplicate_id").alias("reason")
-    )
-    copies = (
-        marked.where(F.col("_key") == F.col("_best"))
-        .groupBy("review_id", "user_id", "business_id")
-        .agg((F.count(F.lit(1)) - 1).alias("_surplus"))
+    key = F.when(F.col("reason").isNull(), nulls_last_key(*SURVIVOR_ORDER))
+    groups = cleaned.groupBy("review_id", "user_id", "business_id", "reason").agg(
+        F.count(F.lit(1)).alias("n"), F.min(key).alias("group_min")
     )
-    surplus = repeat_rows(copies, "_surplus").select(
-        "review_id", "user_id", "business_id", F.lit("duplicate_id").alias("reason")
+    # The survivor is the smallest key of the review_id's passing groups; the window runs
+    # over one row per distinct (user, business, reason), not over the repeated rows.
+    best = F.min("group_min").over(Window.partitionBy("review_id"))
+    survivor_here = F.col("reason").isNull() & (F.col("group_min") == best)
+    out = groups.select(
+        "review_id",
+        "user_id",
+        "business_id",
+        F.coalesce(F.col("reason"), F.lit("duplicate_id")).alias("reason"),
+        (F.col("n") - F.when(survivor_here, F.lit(1)).otherwise(F.lit(0))).alias("copies"),
     )
-    return filtered.unionByName(differing).unionByName(surplus)
+    return repeat_rows(out, "copies")
 
 
 def business_attribute_profile(businesses: DataFrame) -> DataFrame:

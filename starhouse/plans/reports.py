@@ -308,11 +308,17 @@ def yearly_reviews_by_state(wh: Warehouse) -> DataFrame:
 
 
 def _state_activity(wh: Warehouse, fact_join: str = "left") -> DataFrame:
-    """Business rows with state, stored rating and their review activity."""
-    activity = business_review_activity(wh.review, wh.elite)
+    """Business rows with state, stored rating (r4) and their review activity.
+
+    The rating is derived from the activity's star sums, exactly as the fact derives
+    its average_stars, so the reviews are aggregated once for both."""
+    activity = business_review_activity(wh.review, wh.elite).withColumn(
+        "r4", units(ratio(F.col("star_sum"), F.col("star_weight")), RATING_SCALE)
+    )
     base = wh.business.select("business_id", "state")
-    rated = _rated(wh, "review_count")
-    return base.join(rated, "business_id", fact_join).join(activity, "business_id", "left")
+    if fact_join == "inner":
+        base = base.join(wh.tendency.select("business_id"), "business_id", "left_semi")
+    return base.join(activity, "business_id", "left")
 
 
 def _joined_rows() -> Column:
