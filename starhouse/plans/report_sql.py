@@ -283,6 +283,16 @@ JOIN business_category bc ON b.business_id = bc.business_id
 JOIN category c ON bc.category_id = c.category_id
 GROUP BY CUBE (b.state, c.category_name)""")
 
+CHECKIN_ACTIVITY = """
+SELECT c.business_id, cast(extract(year FROM ts) AS INTEGER) AS year, cast(extract(month FROM ts) AS INTEGER) AS month,
+       count(*) AS checkins
+FROM (SELECT business_id, try_strptime(trim(unnest(string_split(date, ','))), '%Y-%m-%d %H:%M:%S') AS ts
+      FROM checkins) c
+WHERE ts IS NOT NULL AND c.business_id IS NOT NULL
+  AND c.business_id IN (SELECT business_id FROM businesses)
+GROUP BY 1, 2, 3
+"""
+
 # Parameters used by the runnable jobs.
 DEFAULT_STATE = "PA"
 DEFAULT_BUSINESS_NAME = "Quickbite Burgers"

@@ -138,3 +138,19 @@ def test_trimmed_labels(spark):
     assert sorted(r[0] for r in wh.category.select("category_name").collect()) == ["Bars", "Food"]
     assert wh.business_category.count() == 5
     assert wh.category.where(F.col("category_id").isNull()).count() == 0
+
+
+def test_checkin_activity(spark, wh):
+    # made-up check-in lists: a repeated record, an unparseable piece, an unknown business
+    checkins = spark.createDataFrame(
+        [
+            ("b1", "2020-01-01 10:00:00, 2020-01-31 23:59:59, 2020-02-01 00:00:00"),
+            ("b1", "2020-01-01 10:00:00, 2020-01-31 23:59:59, 2020-02-01 00:00:00"),
+            ("b2", "not a time, 2019-12-31 08:00:00"),
+            ("zz", "2020-01-01 10:00:00"),
+            ("b3", None),
+        ],
+        "business_id string, date string",
+    )
+    got = sorted(rows(R.checkin_activity(checkins, wh.business), "business_id", "year", "month", "checkins"))
+    assert got == [("b1", 2020, 1, 4), ("b1", 2020, 2, 2), ("b2", 2019, 12, 1)]

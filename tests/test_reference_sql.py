@@ -59,6 +59,7 @@ PAIRS = {
     "state_category_cube": (jobs.state_category_cube, R.STATE_CATEGORY_CUBE),
     "stream_review_load": (jobs.stream_review_load, W.DIM_REVIEW),
     "stream_monthly_rating": (jobs.stream_monthly_rating, R.MONTHLY_RATING_ALL),
+    "checkin_activity": (jobs.checkin_activity, R.CHECKIN_ACTIVITY),
 }
 
 # Reports whose row order is part of the result.
