@@ -17,9 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starhouse.operators import dimensions as dims
 from starhouse.operators.facts import fact_tendency
 from starhouse.operators.integrity import key_violations
-from starhouse.operators.sinks import commit_load, latest_load, new_version, table_path, write_clustered, write_versioned
+from starhouse.operators.sinks import (
+    commit_load,
+    conform_types,
+    jdbc_column_types,
+    latest_load,
+    new_version,
+    table_path,
+    write_clustered,
+    write_versioned,
+)
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.files import Sources
+from starhouse.sources.relational import write_jdbc
 from starhouse.sources.schemas import WAREHOUSE_TABLES
 
 
@@ -99,3 +109,16 @@ def declare_warehouse_keys(wh: Warehouse, root: str) -> DataFrame:
     reported, nothing failed) and store the lookup tables clustered on their keys."""
     store_clustered(wh, root)
     return key_violations(wh.tables())
+
+
+def export_warehouse_jdbc(wh: Warehouse, url: str, properties: dict[str, str]) -> None:
+    """Write the nine tables to a relational database, each conformed to its storage
+    types first (flags 0/1, decimals with 4 places, strings of at most 4000 characters;
+    a longer string fails the write instead of being cut). Each table is replaced.
+
+    Relational targets have no multi-table atomic replace: a failed export can leave some
+    tables new and some old. Export from a committed warehouse version and rerun on
+    failure; the rerun replaces every table again."""
+    for name in WAREHOUSE_TABLES:
+        table = conform_types(wh[name])
+        write_jdbc(table, url, name, properties, jdbc_column_types(table))
