@@ -95,13 +95,16 @@ CLUSTERED_LAYOUTS = (
 
 def store_clustered(wh: Warehouse, root: str, partitions: int | None = None) -> dict[str, DataFrame]:
     """Store the bridge, review and fact tables clustered on their lookup keys under a
-    new folder of ``root``; returns the stored tables read back."""
+    new folder of ``root`` (three concurrent Spark jobs); returns the tables read back."""
     version = new_version()
-    out = {}
-    for name, keys, lookups in CLUSTERED_LAYOUTS:
-        path = f"{root.rstrip('/')}/clustered/{name}/version={version}"
-        out[name] = write_clustered(wh[name], path, keys, lookups, partitions)
-    return out
+    with ThreadPoolExecutor(max_workers=len(CLUSTERED_LAYOUTS)) as pool:
+        futures = {
+            name: pool.submit(
+                write_clustered, wh[name], f"{root.rstrip('/')}/clustered/{name}/version={version}", keys, lookups, partitions
+            )
+            for name, keys, lookups in CLUSTERED_LAYOUTS
+        }
+        return {name: f.result() for name, f in futures.items()}
 
 
 def declare_warehouse_keys(wh: Warehouse, root: str) -> DataFrame:
