@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the reports, in the plain join form of the original
-dashboard queries, with exact arithmetic for the means.
+"""Reference SQL (DuckDB dialect) for the reports, in the plain join form of the dashboard
+queries, with exact arithmetic for the means.
 
 ``r4`` is the stored 4-decimal rating in 1e-4 units, computed exactly from the review
 sums. A mean of ``r4`` rounded half away from zero to k decimals is
