@@ -47,8 +47,8 @@ def load_warehouse(sources: Sources, root: str, parallel_writes: int = 4) -> Loa
     The eight tables that do not depend on each other are written as concurrent Spark
     jobs (``parallel_writes`` at a time), so small dimension jobs do not leave the
     cluster idle; the fact is then built from the stored review, elite, bridge and
-    business tables. The check-in log gets its ids (``dim_checkin``) but, like in the
-    original load, is not written."""
+    business tables. The check-in log gets its ids (``dim_checkin``) but is not
+    written: no warehouse table refers to it."""
     spark = sources.businesses.sparkSession
     b = sources.businesses
     version = new_version()
