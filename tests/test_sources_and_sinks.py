@@ -81,3 +81,43 @@ def test_conform_types(spark):
     with pytest.raises(Exception):
         conform_types(too_long).collect()
     assert conform_types(spark.createDataFrame([("a" * 4000,)], "s string")).count() == 1
+
+
+def test_checkin_ids_keep_every_record(spark):
+    from starhouse.plans import jobs
+
+    src = data_dir("odd")
+    got = jobs.dim_checkin(spark, src)
+    assert got.select("checkin_id").distinct().count() == got.count()
+    source = spark.read.parquet(f"{src}/checkins.parquet").select("business_id", "date")
+    assert sorted(map(tuple, got.drop("checkin_id").collect()), key=str) == sorted(map(tuple, source.collect()), key=str)
+
+
+def _slice_of(value, boundaries):
+    """Which slice a value falls in, by evaluating the predicates in plain Python."""
+    hits = []
+    for i, pred in enumerate(string_slices("k", boundaries)):
+        if pred == "k IS NULL":
+            ok = value is None
+        elif pred == "k IS NOT NULL":
+            ok = value is not None
+        elif value is None:
+            ok = False
+        else:
+            ok = True
+            for part in pred.split(" AND "):
+                op, literal = part.split(" ", 2)[1], part.split(" ", 2)[2][1:-1].replace("''", "'")
+                ok = ok and (value < literal if op == "<" else value >= literal)
+        if ok:
+            hits.append(i)
+    return hits
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(max_size=4), max_size=6), st.one_of(st.none(), st.text(max_size=6)))
+def test_every_value_falls_in_exactly_one_slice(boundaries, value):
+    assert len(_slice_of(value, boundaries)) == 1
