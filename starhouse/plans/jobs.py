@@ -21,10 +21,10 @@ from starhouse.plans import load, reports
 from starhouse.plans.report_sql import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
 from starhouse.plans.storage import job_dir
 from starhouse.plans.warehouse import Warehouse
-from starhouse.sources.files import Sources, load_sources
+from starhouse.sources.files import RawInputs, load_sources
 
 
-def _sources(spark: SparkSession, source_dir: str) -> Sources:
+def _sources(spark: SparkSession, source_dir: str) -> RawInputs:
     return load_sources(spark, source_dir)
 
 

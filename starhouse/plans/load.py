@@ -28,7 +28,7 @@ from starhouse.operators.sinks import (
     write_versioned,
 )
 from starhouse.plans.warehouse import Warehouse
-from starhouse.sources.files import Sources
+from starhouse.sources.files import RawInputs
 from starhouse.sources.relational import write_jdbc
 from starhouse.sources.schemas import WAREHOUSE_TABLES
 
@@ -41,7 +41,7 @@ class LoadResult:
     checkins: DataFrame
 
 
-def load_warehouse(sources: Sources, root: str, parallel_writes: int = 4) -> LoadResult:
+def load_warehouse(sources: RawInputs, root: str, parallel_writes: int = 4) -> LoadResult:
     """Build and replace all nine tables under ``root``; return the committed row counts.
 
     The eight tables that do not depend on each other are written as concurrent Spark

@@ -38,6 +38,12 @@ def _whole(unit_value: Column) -> Column:
     return half_up_quotient(unit_value, F.lit(10**RATING_SCALE), 0).cast("int")
 
 
+def _listed(wh: Warehouse) -> DataFrame:
+    """The fact's columns copied one to one from the business table (one fact row per
+    business), read from the business table so the review pipeline is not planned."""
+    return wh.business.select("business_id", F.col("name").alias("business_name"), "review_count", "state")
+
+
 def _rated(wh: Warehouse, *extra: str) -> DataFrame:
     return wh.tendency.select("business_id", *extra, _rating_units().alias("r4"))
 
@@ -103,26 +109,24 @@ def rating_by_state(wh: Warehouse) -> DataFrame:
     )
 
 
-def _in_state(wh: Warehouse, state: str) -> DataFrame:
-    in_state = wh.business.where(F.col("state") == F.lit(state)).select("business_id")
-    return wh.tendency.join(in_state, "business_id", "left_semi")
-
-
 def state_business_count(wh: Warehouse, state: str) -> DataFrame:
     """Number of businesses in one state (0 when none); always one row."""
-    return _in_state(wh, state).agg(F.count(F.lit(1)).alias("businesses"))
+    return _listed(wh).where(F.col("state") == F.lit(state)).agg(F.count(F.lit(1)).alias("businesses"))
 
 
 def state_avg_review_count(wh: Warehouse, state: str) -> DataFrame:
     """Mean listed review count in one state, unrounded; always one row."""
-    return _in_state(wh, state).agg(
-        ratio(F.sum("review_count"), F.count("review_count")).alias("avg_reviews")
+    return (
+        _listed(wh)
+        .where(F.col("state") == F.lit(state))
+        .agg(ratio(F.sum("review_count"), F.count("review_count")).alias("avg_reviews"))
     )
 
 
 def state_elite_members(wh: Warehouse, state: str) -> DataFrame:
     """Businesses in one state and their mean number of distinct elite reviewers."""
-    return _in_state(wh, state).agg(
+    in_state = wh.business.where(F.col("state") == F.lit(state)).select("business_id")
+    return wh.tendency.join(in_state, "business_id", "left_semi").agg(
         F.count(F.lit(1)).alias("businesses"),
         ratio(F.sum("elite_count"), F.count("elite_count")).alias("avg_elite_members"),
     )
@@ -154,7 +158,7 @@ def _monthly_mean() -> Column:
 
 def monthly_rating(wh: Warehouse, business_name: str) -> DataFrame:
     """Monthly mean review stars (2 decimals) of every business with the given name."""
-    named = wh.tendency.where(F.col("business_name") == F.lit(business_name)).select("business_id", "business_name")
+    named = _listed(wh).where(F.col("business_name") == F.lit(business_name)).select("business_id", "business_name")
     joined = _review_months(wh.review).join(named, "business_id")
     return (
         joined.groupBy("business_id", "business_name", "year", "month")
@@ -171,7 +175,7 @@ def monthly_rating_all(wh: Warehouse) -> DataFrame:
         .groupBy("business_id", "year", "month")
         .agg(_monthly_mean())
     )
-    names = wh.tendency.select("business_id", "business_name")
+    names = _listed(wh).select("business_id", "business_name")
     return per_month.join(names, "business_id").select("business_id", "business_name", "year", "month", "rating")
 
 
@@ -206,20 +210,20 @@ def rating_by_service_count(wh: Warehouse) -> DataFrame:
 WIFI_OFFERS = ("paid", "no", "free")
 
 
-def _wifi_businesses(wh: Warehouse) -> DataFrame:
-    wifi = wh.service.where(F.col("Wifi").isin(*WIFI_OFFERS)).select("business_id", F.col("Wifi").alias("wifi"))
-    return wh.tendency.select("business_id", "review_count", _rating_units().alias("r4")).join(wifi, "business_id")
+def _wifi(wh: Warehouse) -> DataFrame:
+    return wh.service.where(F.col("Wifi").isin(*WIFI_OFFERS)).select("business_id", F.col("Wifi").alias("wifi"))
 
 
 def rating_by_wifi(wh: Warehouse) -> DataFrame:
     """Mean rating for each WiFi offer (paid, no, free), unrounded."""
-    return _wifi_businesses(wh).groupBy("wifi").agg(_mean_r4().alias("rating"))
+    return _rated(wh).join(_wifi(wh), "business_id").groupBy("wifi").agg(_mean_r4().alias("rating"))
 
 
 def reviews_by_wifi(wh: Warehouse) -> DataFrame:
     """Mean listed review count for each WiFi offer, as a whole number."""
     return (
-        _wifi_businesses(wh)
+        _listed(wh)
+        .join(_wifi(wh), "business_id")
         .groupBy("wifi")
         .agg(half_up_quotient(F.sum("review_count"), F.count("review_count"), 0).cast("bigint").alias("avg_reviews"))
     )
@@ -230,7 +234,7 @@ def _unpivot(one_row: DataFrame, label_column: str, value_column: str) -> DataFr
     return one_row.unpivot([], one_row.columns, label_column, value_column)
 
 
-def _business_types(wh: Warehouse) -> DataFrame:
+def _business_types(wh: Warehouse, businesses: DataFrame) -> DataFrame:
     flags = [F.coalesce(F.col(n), F.lit(False)) for n in RESTAURANT_FLAGS]
     any_true = flags[0]
     for f in flags[1:]:
@@ -239,12 +243,12 @@ def _business_types(wh: Warehouse) -> DataFrame:
     for n in RESTAURANT_FLAGS:
         all_false = all_false & F.coalesce(~F.col(n), F.lit(False))
     r = wh.restaurant.select("business_id", any_true.alias("restaurant"), all_false.alias("other"))
-    return wh.tendency.select("business_id", "review_count", _rating_units().alias("r4")).join(r, "business_id")
+    return businesses.join(r, "business_id")
 
 
 def rating_by_business_type(wh: Warehouse) -> DataFrame:
     """Mean rating (1 decimal) of restaurants and of non-restaurants; always two rows."""
-    one = _business_types(wh).agg(
+    one = _business_types(wh, _rated(wh)).agg(
         _mean_r4(1, F.col("restaurant")).alias("Restaurant"),
         _mean_r4(1, F.col("other")).alias("Non-Restaurant"),
     )
@@ -258,7 +262,9 @@ def reviews_by_business_type(wh: Warehouse) -> DataFrame:
         value = F.when(F.col(cond), F.col("review_count"))
         return ratio(F.sum(value), F.count(value))
 
-    one = _business_types(wh).agg(mean("restaurant").alias("Restaurant"), mean("other").alias("Non-Restaurant"))
+    one = _business_types(wh, _listed(wh)).agg(
+        mean("restaurant").alias("Restaurant"), mean("other").alias("Non-Restaurant")
+    )
     return _unpivot(one, "business_type", "avg_reviews")
 
 
@@ -307,18 +313,16 @@ def yearly_reviews_by_state(wh: Warehouse) -> DataFrame:
     )
 
 
-def _state_activity(wh: Warehouse, fact_join: str = "left") -> DataFrame:
-    """Business rows with state, stored rating (r4) and their review activity.
+def _state_activity(wh: Warehouse) -> DataFrame:
+    """Business rows (each has exactly one fact row) with state, stored rating (r4) and
+    their review activity.
 
     The rating is derived from the activity's star sums, exactly as the fact derives
     its average_stars, so the reviews are aggregated once for both."""
     activity = business_review_activity(wh.review, wh.elite).withColumn(
         "r4", units(ratio(F.col("star_sum"), F.col("star_weight")), RATING_SCALE)
     )
-    base = wh.business.select("business_id", "state")
-    if fact_join == "inner":
-        base = base.join(wh.tendency.select("business_id"), "business_id", "left_semi")
-    return base.join(activity, "business_id", "left")
+    return wh.business.select("business_id", "state").join(activity, "business_id", "left")
 
 
 def _joined_rows() -> Column:
@@ -364,7 +368,7 @@ def elite_reviews_by_state(wh: Warehouse) -> DataFrame:
 def business_review_summary(wh: Warehouse) -> DataFrame:
     """Review activity per state over businesses with a fact row, no filter; also
     registered as the temporary view ``BusinessReviewSummary``."""
-    rows = _state_activity(wh, fact_join="inner")
+    rows = _state_activity(wh)
     summary = rows.groupBy("state").agg(
         F.sum(_joined_rows()).cast("bigint").alias("joined_rows"),
         F.coalesce(F.sum("useful_k"), F.lit(0)).cast("bigint").alias("useful_reviews"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.operators import dimensions as dims
 from starhouse.operators.facts import fact_tendency
-from starhouse.sources.files import Sources
+from starhouse.sources.files import RawInputs
 from starhouse.sources.schemas import WAREHOUSE_TABLES
 
 
@@ -44,7 +44,7 @@ class Warehouse:
         return {name: self[name] for name in WAREHOUSE_TABLES}
 
     @classmethod
-    def from_sources(cls, sources: Sources, trim_labels: bool = False, weighted: bool = True) -> "Warehouse":
+    def from_sources(cls, sources: RawInputs, trim_labels: bool = False, weighted: bool = True) -> "Warehouse":
         """Declare all nine tables over the raw inputs. ``trim_labels`` trims category
         labels; ``weighted=False`` counts every review once in the fact."""
         b = sources.businesses

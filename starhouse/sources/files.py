@@ -40,10 +40,32 @@ class Sources:
     reviews: DataFrame
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> Sources:
+class SourceFolder:
+    """The five raw inputs of a folder holding one ``<name>.parquet`` per input. Each
+    table is declared on first use, so a job lists only the files it reads."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark = spark
+        self._dir = source_dir
+        self._tables: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = read_parquet(self._spark, source_path(self._dir, name), SOURCE_SCHEMAS[name])
+        return self._tables[name]
+
+    businesses = property(lambda self: self._table("businesses"))
+    checkins = property(lambda self: self._table("checkins"))
+    reviewers = property(lambda self: self._table("reviewers"))
+    elite_years = property(lambda self: self._table("elite_years"))
+    reviews = property(lambda self: self._table("reviews"))
+
+
+def load_sources(spark: SparkSession, source_dir: str) -> SourceFolder:
     """Declare the five Parquet inputs found in ``source_dir``. Nothing is read until a
     job uses a table, and then only the columns it needs."""
-    tables = {
-        name: read_parquet(spark, source_path(source_dir, name), schema) for name, schema in SOURCE_SCHEMAS.items()
-    }
-    return Sources(**tables)
+    return SourceFolder(spark, source_dir)
+
+
+# Anything that exposes the five raw inputs as DataFrame attributes.
+RawInputs = Sources | SourceFolder
