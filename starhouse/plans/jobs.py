@@ -284,8 +284,9 @@ def stream_review_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     Progress and the table live in ``work_dir`` (default: a stable folder per input), so
     calling it again resumes where it stopped."""
     from starhouse.streaming import ReviewTableSink, read_review_table, run_review_stream
+    from starhouse.streaming.reviews import STATE_LAYOUT
 
-    root = work_dir or job_dir(spark, "stream_review_load", source_dir)
+    root = work_dir or job_dir(spark, f"stream_review_load-v{STATE_LAYOUT}", source_dir)
     folder, glob = _stream_input(source_dir)
     src = _sources(spark, source_dir)
     run_review_stream(spark, folder, src.elite_years, ReviewTableSink(f"{root}/table"), f"{root}/checkpoint", path_glob=glob)
@@ -296,8 +297,9 @@ def stream_monthly_rating(spark: SparkSession, source_dir: str, work_dir: str |
     """Consume the review files as a stream into monthly ratings; returns the ratings.
     Progress and results live in ``work_dir`` (default: a stable folder per input)."""
     from starhouse.streaming import MonthlyRatingSink, read_monthly_rating, run_review_stream
+    from starhouse.streaming.reviews import STATE_LAYOUT
 
-    root = work_dir or job_dir(spark, "stream_monthly_rating", source_dir)
+    root = work_dir or job_dir(spark, f"stream_monthly_rating-v{STATE_LAYOUT}", source_dir)
     folder, glob = _stream_input(source_dir)
     src = _sources(spark, source_dir)
     run_review_stream(spark, folder, src.elite_years, MonthlyRatingSink(f"{root}/state"), f"{root}/checkpoint", path_glob=glob)

@@ -31,6 +31,11 @@ from starhouse.functions import half_up_quotient
 from starhouse.operators.dimensions import REVIEW_COLUMNS, SURVIVOR_ORDER, elite_review_candidates, nulls_last_key
 from starhouse.sources.schemas import REVIEWS
 
+# Version of the state and log layout written by these jobs. A change to the streaming
+# aggregation or the logs needs a new version, so old checkpoints are never resumed
+# with an incompatible plan.
+STATE_LAYOUT = 2
+
 
 def survivor_updates(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     """Per review_id: the current survivor (``best``) and the candidate rows seen (``seen``).
