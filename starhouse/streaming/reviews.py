@@ -14,7 +14,9 @@ depend on arrival order.
 * Monthly ratings are kept as a log of signed deltas per (business, year, month): +1 for
   a new survivor, -1 for the survivor it replaced. Only ids seen more than once can
   have a previous survivor, so only those are looked up in the change log. Each batch
-  attempt is tagged; readers use one attempt per batch, so replays never double count.
+  attempt writes its own folder and then a completion marker; readers use one completed
+  attempt per batch, so replays never double count and a half-written attempt is never
+  read.
 
 Progress (offsets and state) lives in the checkpoint folder; restarting resumes where
 the last committed batch ended.
@@ -34,7 +36,7 @@ from starhouse.sources.schemas import REVIEWS
 # Version of the state and log layout written by these jobs. A change to the streaming
 # aggregation or the logs needs a new version, so old checkpoints are never resumed
 # with an incompatible plan.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def survivor_updates(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
@@ -54,6 +56,20 @@ def _deltas_path(target: str) -> str:
     return f"{target.rstrip('/')}/monthly_deltas"
 
 
+def _done_path(target: str) -> str:
+    return f"{target.rstrip('/')}/monthly_done"
+
+
+def _write_attempt(deltas: DataFrame, target: str, batch_id: int) -> None:
+    """Write one batch attempt's deltas to a folder of its own, then a marker saying the
+    attempt is complete. An attempt that died before its marker is never read."""
+    spark = deltas.sparkSession
+    attempt = uuid.uuid4().hex
+    deltas.write.mode("errorifexists").parquet(f"{_deltas_path(target)}/batch_id={batch_id}/attempt={attempt}")
+    marker = spark.createDataFrame([(batch_id, attempt)], "done_batch long, done_attempt string")
+    marker.write.mode("errorifexists").parquet(f"{_done_path(target)}/batch_id={batch_id}/attempt={attempt}")
+
+
 def _append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
     batch.select("review_id", "best", "seen", F.lit(batch_id).alias("batch_id")).write.mode("append").partitionBy(
         "batch_id"
@@ -137,16 +153,15 @@ class MonthlyRatingSink:
                 F.sum("sign").alias("reviews"),
             )
         )
-        deltas.select(
-            "*", F.lit(batch_id).alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt")
-        ).write.mode("append").partitionBy("batch_id", "attempt").parquet(_deltas_path(self.target))
+        _write_attempt(deltas, self.target, batch_id)
 
 
 def read_monthly_rating(spark: SparkSession, target: str, business: DataFrame) -> DataFrame:
-    """Current monthly ratings: the deltas of one attempt per batch, summed per month,
-    for businesses of the warehouse."""
+    """Current monthly ratings: the deltas of one completed attempt per batch, summed per
+    month, for businesses of the warehouse."""
     deltas = spark.read.parquet(_deltas_path(target))
-    chosen = deltas.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    done = spark.read.parquet(_done_path(target)).select("batch_id", "attempt")
+    chosen = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     totals = (
         deltas.join(chosen, ["batch_id", "attempt"])
         .groupBy("business_id", "year", "month")

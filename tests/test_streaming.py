@@ -94,3 +94,40 @@ def test_stream_matches_batch_after_restart(spark, scratch):
     assert normalise(got.collect()) == normalise(monthly_rating_all(wh).collect())
     r2 = read_review_table(spark, table).where(F.col("review_id") == "r2").first()
     assert r2.user_id == "u0"
+
+
+class _FailOnce:
+    """Wraps a sink and fails the first time it has handled ``batch`` (after its writes),
+    as an executor or driver loss at the worst moment would."""
+
+    def __init__(self, sink, batch):
+        self.sink, self.batch, self.failed = sink, batch, False
+
+    def __call__(self, df, batch_id):
+        self.sink(df, batch_id)
+        if batch_id == self.batch and not self.failed:
+            self.failed = True
+            raise RuntimeError("injected failure after the batch was written")
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    _write_files(spark, incoming, FILES)
+    elite = spark.createDataFrame(ELITE, ELITE_YEARS)
+    monthly, table = os.path.join(scratch, "monthly"), os.path.join(scratch, "table")
+    flaky_monthly = _FailOnce(MonthlyRatingSink(monthly), batch=1)
+    flaky_table = _FailOnce(ReviewTableSink(table), batch=2)
+    for sink, target, ck in ((flaky_monthly, monthly, "ck_m"), (flaky_table, table, "ck_t")):
+        try:
+            run_review_stream(spark, incoming + "/*", elite, sink, os.path.join(scratch, ck), files_per_batch=1)
+        except Exception:
+            pass
+        assert sink.failed
+        run_review_stream(spark, incoming + "/*", elite, sink, os.path.join(scratch, ck), files_per_batch=1)
+
+    src = _batch_sources(spark)
+    wh = Warehouse.from_sources(src)
+    got = read_monthly_rating(spark, monthly, src.businesses)
+    assert normalise(got.collect()) == normalise(monthly_rating_all(wh).collect())
+    expected_review = dim_review(src.reviews, src.elite_years)
+    assert normalise(read_review_table(spark, table).collect()) == normalise(expected_review.collect())
