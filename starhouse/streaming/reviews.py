@@ -13,7 +13,8 @@ depend on arrival order.
   failure (logged twice) changes nothing.
 * Monthly ratings are kept as a log of signed deltas per (business, year, month): +1 for
   a new survivor, -1 for the survivor it replaced. Only ids seen more than once can
-  have a previous survivor, so only those are looked up in the change log. Each batch
+  have a previous survivor, so only those are looked up in the change log, which is
+  sorted by review_id per batch and carries a bloom filter on it. Each batch
   attempt writes its own folder and then a completion marker; readers use one completed
   attempt per batch, so replays never double count and a half-written attempt is never
   read.
@@ -36,7 +37,7 @@ from starhouse.sources.schemas import REVIEWS
 # Version of the state and log layout written by these jobs. A change to the streaming
 # aggregation or the logs needs a new version, so old checkpoints are never resumed
 # with an incompatible plan.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def survivor_updates(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
@@ -71,9 +72,12 @@ def _write_attempt(deltas: DataFrame, target: str, batch_id: int) -> None:
 
 
 def _append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
-    batch.select("review_id", "best", "seen", F.lit(batch_id).alias("batch_id")).write.mode("append").partitionBy(
-        "batch_id"
-    ).parquet(_changes_path(target))
+    """Append a batch's survivors to the change log, sorted by review_id with a bloom
+    filter on it, so a lookup of a few ids reads few row groups."""
+    rows = batch.select("review_id", "best", "seen", F.lit(batch_id).alias("batch_id")).sortWithinPartitions("review_id")
+    rows.write.mode("append").option("parquet.bloom.filter.enabled#review_id", "true").partitionBy("batch_id").parquet(
+        _changes_path(target)
+    )
 
 
 def _flatten(best: DataFrame) -> DataFrame:
@@ -118,12 +122,28 @@ def _contributions(best: DataFrame, sign: int) -> DataFrame:
     )
 
 
+# Largest set of repeated review ids looked up as a literal list (pushed into the change
+# log scan); larger sets use a semi-join.
+LOOKUP_LIST_LIMIT = 10_000
+
+
 class MonthlyRatingSink:
     """``foreachBatch`` sink that keeps monthly rating deltas current, retracting the
     contribution of a survivor when a later row of its review_id replaces it."""
 
-    def __init__(self, target: str):
+    def __init__(self, target: str, lookup_list_limit: int = LOOKUP_LIST_LIMIT):
         self.target = target
+        self.lookup_list_limit = lookup_list_limit
+
+    def _earlier(self, logged: DataFrame, repeated: DataFrame, batch_id: int) -> DataFrame:
+        """Logged rows of earlier batches for the repeated ids. A small id set is pushed
+        into the scan as a literal list (row groups and bloom filters skip the rest);
+        a larger one is matched with a semi-join."""
+        earlier = logged.where(F.col("batch_id") < batch_id)
+        few = [r[0] for r in repeated.limit(self.lookup_list_limit + 1).collect()]
+        if len(few) <= self.lookup_list_limit:
+            return earlier.where(F.col("review_id").isin(few) if few else F.lit(False))
+        return earlier.join(repeated, "review_id", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -137,10 +157,7 @@ class MonthlyRatingSink:
         )
         repeated = current.where(F.col("seen") > 1).select("review_id")
         previous = (
-            logged.where(F.col("batch_id") < batch_id)
-            .join(repeated, "review_id", "left_semi")
-            .groupBy("review_id")
-            .agg(F.min("best").alias("best"))
+            self._earlier(logged, repeated, batch_id).groupBy("review_id").agg(F.min("best").alias("best"))
         )
         signed = _contributions(current, 1).unionByName(_contributions(previous, -1))
         stars_known = F.col("stars").isNotNull()

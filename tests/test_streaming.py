@@ -4,6 +4,7 @@ order, and a restart resumes without loss or doubles."""
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.dimensions import dim_review
@@ -110,12 +111,13 @@ class _FailOnce:
             raise RuntimeError("injected failure after the batch was written")
 
 
-def test_replayed_batch_is_not_counted_twice(spark, scratch):
+@pytest.mark.parametrize("lookup_list_limit", [0, 10_000])
+def test_replayed_batch_is_not_counted_twice(spark, scratch, lookup_list_limit):
     incoming = os.path.join(scratch, "incoming")
     _write_files(spark, incoming, FILES)
     elite = spark.createDataFrame(ELITE, ELITE_YEARS)
     monthly, table = os.path.join(scratch, "monthly"), os.path.join(scratch, "table")
-    flaky_monthly = _FailOnce(MonthlyRatingSink(monthly), batch=1)
+    flaky_monthly = _FailOnce(MonthlyRatingSink(monthly, lookup_list_limit), batch=1)
     flaky_table = _FailOnce(ReviewTableSink(table), batch=2)
     for sink, target, ck in ((flaky_monthly, monthly, "ck_m"), (flaky_table, table, "ck_t")):
         try:
