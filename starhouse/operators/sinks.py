@@ -34,7 +34,8 @@ def conform_types(df: DataFrame) -> DataFrame:
             c = c.cast("decimal(19,4)")
         elif isinstance(field.dataType, StringType):
             too_long = F.length(c) > MAX_STRING_CHARS
-            message = F.concat(F.lit(f"{field.name} longer than {MAX_STRING_CHARS} characters: "), F.substring(c, 1, 40))
+            label = F.lit(f"{field.name} longer than {MAX_STRING_CHARS} characters: ")
+            message = F.concat(label, F.substring(c, 1, 40))
             c = F.when(too_long, F.raise_error(message).cast("string")).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
@@ -42,7 +43,8 @@ def conform_types(df: DataFrame) -> DataFrame:
 
 def jdbc_column_types(df: DataFrame) -> str:
     """``createTableColumnTypes`` value declaring every string column ``VARCHAR(4000)``."""
-    return ", ".join(f"{f.name} VARCHAR({MAX_STRING_CHARS})" for f in df.schema.fields if isinstance(f.dataType, StringType))
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return ", ".join(f"{name} VARCHAR({MAX_STRING_CHARS})" for name in strings)
 
 
 def new_version() -> str:
@@ -61,13 +63,16 @@ def _write_new(df: DataFrame, path: str) -> None:
 _COMMIT_SCHEMA = "table_name string, row_count bigint"
 
 
-def _commit(spark: SparkSession, path: str, counts: DataFrame) -> None:
+def _commit(path: str, counts: DataFrame) -> None:
     counts.select("table_name", F.col("row_count").cast("bigint")).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def _row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """(table_name, row_count) read back from written tables."""
-    frames = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, p in paths.items()]
+    frames = [
+        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n, p in paths.items()
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -93,7 +98,7 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     version = new_version()
     path = table_path(root, name, version)
     _write_new(df, path)
-    _commit(spark, f"{root.rstrip('/')}/commits/{name}/version={version}", _row_counts(spark, {name: path}))
+    _commit(f"{root.rstrip('/')}/commits/{name}/version={version}", _row_counts(spark, {name: path}))
     return spark.read.parquet(path)
 
 
@@ -116,7 +121,7 @@ def commit_load(spark: SparkSession, root: str, version: str, paths: Mapping[str
     """Commit a multi-table version after all its tables are written; returns the row
     counts read back from the written tables."""
     commit = f"{root.rstrip('/')}/loads/version={version}"
-    _commit(spark, commit, _row_counts(spark, paths))
+    _commit(commit, _row_counts(spark, paths))
     return spark.read.schema(_COMMIT_SCHEMA).parquet(commit)
 
 

@@ -289,7 +289,8 @@ def stream_review_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     root = work_dir or job_dir(spark, f"stream_review_load-v{STATE_LAYOUT}", source_dir)
     folder, glob = _stream_input(source_dir)
     src = _sources(spark, source_dir)
-    run_review_stream(spark, folder, src.elite_years, ReviewTableSink(f"{root}/table"), f"{root}/checkpoint", path_glob=glob)
+    sink = ReviewTableSink(f"{root}/table")
+    run_review_stream(spark, folder, src.elite_years, sink, f"{root}/checkpoint", path_glob=glob)
     return read_review_table(spark, f"{root}/table")
 
 
@@ -302,5 +303,6 @@ def stream_monthly_rating(spark: SparkSession, source_dir: str, work_dir: str |
     root = work_dir or job_dir(spark, f"stream_monthly_rating-v{STATE_LAYOUT}", source_dir)
     folder, glob = _stream_input(source_dir)
     src = _sources(spark, source_dir)
-    run_review_stream(spark, folder, src.elite_years, MonthlyRatingSink(f"{root}/state"), f"{root}/checkpoint", path_glob=glob)
+    sink = MonthlyRatingSink(f"{root}/state")
+    run_review_stream(spark, folder, src.elite_years, sink, f"{root}/checkpoint", path_glob=glob)
     return read_monthly_rating(spark, f"{root}/state", src.businesses)

@@ -98,12 +98,10 @@ def store_clustered(wh: Warehouse, root: str, partitions: int | None = None) ->
     new folder of ``root`` (three concurrent Spark jobs); returns the tables read back."""
     version = new_version()
     with ThreadPoolExecutor(max_workers=len(CLUSTERED_LAYOUTS)) as pool:
-        futures = {
-            name: pool.submit(
-                write_clustered, wh[name], f"{root.rstrip('/')}/clustered/{name}/version={version}", keys, lookups, partitions
-            )
-            for name, keys, lookups in CLUSTERED_LAYOUTS
-        }
+        futures = {}
+        for name, keys, lookups in CLUSTERED_LAYOUTS:
+            path = f"{root.rstrip('/')}/clustered/{name}/version={version}"
+            futures[name] = pool.submit(write_clustered, wh[name], path, keys, lookups, partitions)
         return {name: f.result() for name, f in futures.items()}
 
 

@@ -87,7 +87,9 @@ def read_jdbc(
     return df
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], column_types: str | None = None) -> None:
+def write_jdbc(
+    df: DataFrame, url: str, table: str, properties: dict[str, str], column_types: str | None = None
+) -> None:
     """Replace ``table`` with the rows of ``df`` (drop, create, insert in batches, one
     transaction per partition). ``column_types`` overrides created column types, for
     example ``"name VARCHAR(4000)"``."""

@@ -74,7 +74,8 @@ def _write_attempt(deltas: DataFrame, target: str, batch_id: int) -> None:
 def _append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
     """Append a batch's survivors to the change log, sorted by review_id with a bloom
     filter on it, so a lookup of a few ids reads few row groups."""
-    rows = batch.select("review_id", "best", "seen", F.lit(batch_id).alias("batch_id")).sortWithinPartitions("review_id")
+    rows = batch.select("review_id", "best", "seen", F.lit(batch_id).alias("batch_id"))
+    rows = rows.sortWithinPartitions("review_id")
     rows.write.mode("append").option("parquet.bloom.filter.enabled#review_id", "true").partitionBy("batch_id").parquet(
         _changes_path(target)
     )
