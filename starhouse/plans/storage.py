@@ -8,18 +8,25 @@ never in a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder from ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return configured.rstrip("/")
+    """The cluster's shared folder from ``spark.checkpoint.dir``.
+
+    When it is unset and Spark runs in local mode (one machine), a new temporary folder
+    is used and registered as the checkpoint folder. On a cluster an unset folder is an
+    error: a machine-local folder is not visible to other executors."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="starhouse-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
