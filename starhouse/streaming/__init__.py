@@ -2,6 +2,7 @@
 
 from starhouse.streaming.reviews import (
     MonthlyRatingSink,
+    compact_review_log,
     ReviewTableSink,
     read_monthly_rating,
     read_review_table,
@@ -11,6 +12,7 @@ from starhouse.streaming.reviews import (
 
 __all__ = [
     "MonthlyRatingSink",
+    "compact_review_log",
     "ReviewTableSink",
     "read_monthly_rating",
     "read_review_table",

@@ -10,7 +10,8 @@ depend on arrival order.
   a micro-batch, with the number of candidate rows seen so far for that id.
 * ``foreachBatch`` appends these survivors to a change log, partitioned by batch id. The
   review table is the smallest logged row per review_id, so a batch replayed after a
-  failure (logged twice) changes nothing.
+  failure (logged twice) changes nothing. :func:`compact_review_log` folds the log into
+  a base snapshot (one row per review_id) so reads and lookups stay bounded.
 * Monthly ratings are kept as a log of signed deltas per (business, year, month): +1 for
   a new survivor, -1 for the survivor it replaced. Only ids seen more than once can
   have a previous survivor, so only those are looked up in the change log, which is
@@ -37,7 +38,7 @@ from starhouse.sources.schemas import REVIEWS
 # Version of the state and log layout written by these jobs. A change to the streaming
 # aggregation or the logs needs a new version, so old checkpoints are never resumed
 # with an incompatible plan.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def survivor_updates(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _write_attempt(deltas: DataFrame, target: str, batch_id: int) -> None:
     """Write one batch attempt's deltas to a folder of its own, then a marker saying the
     attempt is complete. An attempt that died before its marker is never read."""
     spark = deltas.sparkSession
-    attempt = uuid.uuid4().hex
+    attempt = "a" + uuid.uuid4().hex
     deltas.write.mode("errorifexists").parquet(f"{_deltas_path(target)}/batch_id={batch_id}/attempt={attempt}")
     marker = spark.createDataFrame([(batch_id, attempt)], "done_batch long, done_attempt string")
     marker.write.mode("errorifexists").parquet(f"{_done_path(target)}/batch_id={batch_id}/attempt={attempt}")
@@ -86,20 +87,83 @@ def _flatten(best: DataFrame) -> DataFrame:
 
 
 def _logged_changes(spark: SparkSession, target: str) -> DataFrame | None:
+    return _read_or_none(spark, _changes_path(target))
+
+
+def _base_path(target: str) -> str:
+    return f"{target.rstrip('/')}/base"
+
+
+def _base_done_path(target: str) -> str:
+    return f"{target.rstrip('/')}/base_done"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(_changes_path(target))
+        return spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def read_review_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current review table: the smallest logged survivor per review_id."""
+def _latest_base(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """(last batch folded in, attempt) of the newest completed compaction, if any."""
+    done = _read_or_none(spark, _base_done_path(target))
+    if done is None:
+        return None
+    row = done.agg(F.min(F.struct((-F.col("upto")).alias("newest_first"), F.col("attempt"))).alias("m")).first()
+    if row is None or row["m"] is None:
+        return None
+    return -row["m"]["newest_first"], row["m"]["attempt"]
+
+
+def survivor_log(spark: SparkSession, target: str) -> DataFrame | None:
+    """Every logged survivor row still needed: the newest compacted base (its rows carry
+    the last batch folded in as ``batch_id``) plus the change log after it."""
+    changes = _logged_changes(spark, target)
+    base = _latest_base(spark, target)
+    if base is None:
+        return changes
+    upto, attempt = base
+    rows = spark.read.parquet(f"{_base_path(target)}/upto={upto}/attempt={attempt}").select(
+        "review_id", "best", "seen", F.lit(upto).alias("batch_id")
+    )
+    if changes is None:
+        return rows
+    return rows.unionByName(changes.select("review_id", "best", "seen", "batch_id").where(F.col("batch_id") > upto))
+
+
+def compact_review_log(spark: SparkSession, target: str) -> int | None:
+    """Fold the change log into a new base snapshot with one row per review_id.
+
+    Every batch except the newest logged one is folded in, so a stream writing its next
+    batch is unaffected. The base is written to a folder of its own and then marked
+    complete; readers switch to it only after the marker exists. Returns the last batch
+    folded in (None when there is nothing to fold)."""
     changes = _logged_changes(spark, target)
     if changes is None:
+        return None
+    newest = changes.agg(F.max("batch_id").alias("b")).first()["b"]
+    base = _latest_base(spark, target)
+    upto = newest - 1
+    if upto < 0 or (base is not None and upto <= base[0]):
+        return None
+    rows = survivor_log(spark, target).where(F.col("batch_id") <= upto)
+    folded = rows.groupBy("review_id").agg(F.min("best").alias("best"), F.max("seen").alias("seen"))
+    attempt = "a" + uuid.uuid4().hex
+    folded.write.mode("errorifexists").parquet(f"{_base_path(target)}/upto={upto}/attempt={attempt}")
+    marker = spark.createDataFrame([(upto, attempt)], "done_upto long, done_attempt string")
+    marker.write.mode("errorifexists").parquet(f"{_base_done_path(target)}/upto={upto}/attempt={attempt}")
+    return upto
+
+
+def read_review_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current review table: the smallest logged survivor per review_id."""
+    rows = survivor_log(spark, target)
+    if rows is None:
         raise FileNotFoundError(f"no review changes under {target}")
-    best = changes.groupBy("review_id").agg(F.min("best").alias("best"))
+    best = rows.groupBy("review_id").agg(F.min("best").alias("best"))
     return _flatten(best)
 
 
@@ -150,13 +214,14 @@ class MonthlyRatingSink:
         spark = batch.sparkSession
         # Log first, then work from storage: the log holds this batch and all earlier ones.
         _append_changes(batch, self.target, batch_id)
-        logged = spark.read.parquet(_changes_path(self.target))
         current = (
-            logged.where(F.col("batch_id") == batch_id)
+            spark.read.parquet(_changes_path(self.target))
+            .where(F.col("batch_id") == batch_id)
             .groupBy("review_id")
             .agg(F.min("best").alias("best"), F.max("seen").alias("seen"))
         )
         repeated = current.where(F.col("seen") > 1).select("review_id")
+        logged = survivor_log(spark, self.target)
         previous = (
             self._earlier(logged, repeated, batch_id).groupBy("review_id").agg(F.min("best").alias("best"))
         )

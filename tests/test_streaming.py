@@ -14,6 +14,7 @@ from starhouse.sources.files import Sources
 from starhouse.sources.schemas import BUSINESSES, CHECKINS, ELITE_YEARS, REVIEWERS, REVIEWS
 from starhouse.streaming import (
     MonthlyRatingSink,
+    compact_review_log,
     ReviewTableSink,
     read_monthly_rating,
     read_review_table,
@@ -133,3 +134,31 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch, lookup_list_limit):
     assert normalise(got.collect()) == normalise(monthly_rating_all(wh).collect())
     expected_review = dim_review(src.reviews, src.elite_years)
     assert normalise(read_review_table(spark, table).collect()) == normalise(expected_review.collect())
+
+
+def test_compaction_keeps_results(spark, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    elite = spark.createDataFrame(ELITE, ELITE_YEARS)
+    monthly, table = os.path.join(scratch, "monthly"), os.path.join(scratch, "table")
+
+    def run():
+        run_review_stream(spark, incoming + "/*", elite, ReviewTableSink(table), os.path.join(scratch, "ck_t"), 1)
+        run_review_stream(spark, incoming + "/*", elite, MonthlyRatingSink(monthly), os.path.join(scratch, "ck_m"), 1)
+
+    _write_files(spark, incoming, FILES[:2])
+    run()
+    assert compact_review_log(spark, table) == 0
+    assert compact_review_log(spark, monthly) == 0
+    assert compact_review_log(spark, monthly) is None  # nothing new to fold
+    for i, rows in enumerate(FILES[2:], start=2):
+        spark.createDataFrame(rows, REVIEWS).coalesce(1).write.parquet(os.path.join(incoming, f"part{i}"))
+    run()
+    assert compact_review_log(spark, table) == 2
+
+    src = _batch_sources(spark)
+    wh = Warehouse.from_sources(src)
+    assert normalise(read_review_table(spark, table).collect()) == normalise(
+        dim_review(src.reviews, src.elite_years).collect()
+    )
+    got = read_monthly_rating(spark, monthly, src.businesses)
+    assert normalise(got.collect()) == normalise(monthly_rating_all(wh).collect())
