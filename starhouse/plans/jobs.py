@@ -266,6 +266,10 @@ def state_category_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.state_category_cube(_wh(spark, source_dir))
 
 
+def elite_year_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.elite_year_activity(_wh(spark, source_dir))
+
+
 def checkin_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return reports.checkin_activity(src.checkins, src.businesses)

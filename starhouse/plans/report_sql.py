@@ -293,6 +293,14 @@ WHERE ts IS NOT NULL AND c.business_id IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+ELITE_YEAR_ACTIVITY = _q("""
+SELECT m.year, count(DISTINCT m.user_id) AS elite_members, count(r.review_id) AS reviews,
+       CASE WHEN count(r.stars) > 0
+            THEN ((2 * sum(r.stars) * 100 + count(r.stars)) // (2 * count(r.stars)))::double / 100 END AS rating
+FROM (SELECT DISTINCT user_id, year FROM elite) m
+LEFT JOIN review r ON r.user_id = m.user_id AND extract(year FROM r.date) = m.year
+GROUP BY m.year""")
+
 # Parameters used by the runnable jobs.
 DEFAULT_STATE = "PA"
 DEFAULT_BUSINESS_NAME = "Quickbite Burgers"

@@ -412,3 +412,23 @@ def checkin_activity(checkins: DataFrame, business: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("checkins"))
     )
     return per_month.join(business.select("business_id"), "business_id", "left_semi")
+
+
+def elite_year_activity(wh: Warehouse) -> DataFrame:
+    """Per elite year: distinct members elite that year, the warehouse reviews they wrote
+    in that calendar year, and those reviews' mean stars (2 decimals, NULL when none).
+
+    Reviews are counted per (author, year) before the membership join, so a prolific
+    author is reduced map-side; repeated elite rows count a member once."""
+    members = wh.elite.select("user_id", "year").distinct()
+    written = (
+        wh.review.where(F.col("date").isNotNull())
+        .groupBy("user_id", F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("c"))
+    )
+    joined = members.join(written, ["user_id", "year"], "left")
+    return joined.groupBy("year").agg(
+        F.count(F.lit(1)).alias("elite_members"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"),
+        half_up_quotient(F.sum("s"), F.sum("c"), 2).alias("rating"),
+    )

@@ -154,3 +154,8 @@ def test_checkin_activity(spark, wh):
     )
     got = sorted(rows(R.checkin_activity(checkins, wh.business), "business_id", "year", "month", "checkins"))
     assert got == [("b1", 2020, 1, 4), ("b1", 2020, 2, 2), ("b2", 2019, 12, 1)]
+
+
+def test_elite_year_activity(wh):
+    got = sorted(rows(R.elite_year_activity(wh), "year", "elite_members", "reviews", "rating"))
+    assert got == [(2019, 1, 0, None), (2020, 2, 2, 3.5)]

@@ -60,6 +60,7 @@ PAIRS = {
     "stream_review_load": (jobs.stream_review_load, W.DIM_REVIEW),
     "stream_monthly_rating": (jobs.stream_monthly_rating, R.MONTHLY_RATING_ALL),
     "checkin_activity": (jobs.checkin_activity, R.CHECKIN_ACTIVITY),
+    "elite_year_activity": (jobs.elite_year_activity, R.ELITE_YEAR_ACTIVITY),
 }
 
 # Reports whose row order is part of the result.
