@@ -10,6 +10,16 @@ Spark code, so results agree bit for bit.
 
 from __future__ import annotations
 
+from starhouse.sources.schemas import (
+    ACCESSIBILITY_FLAGS,
+    FOREIGN_KEYS,
+    PRIMARY_KEYS,
+    RESTAURANT_FLAGS,
+    SERVICE_FLAGS,
+    WAREHOUSE_TABLES,
+    WEEKDAYS,
+)
+
 
 def _key(expr: str, namespace: str) -> str:
     """60-bit MD5 surrogate key, as in ``starhouse.functions.keys``."""
@@ -39,17 +49,10 @@ def _labels(trim: bool) -> str:
     )
 
 
-_WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-_SERVICE = ("ByAppointmentOnly", "OutdoorSeating", "BusinessAcceptsCreditCards")
-_ACCESS = ("GoodForKids", "WheelchairAccessible", "BikeParking")
-_RESTAURANT = (
-    "RestaurantsPriceRange2",
-    "RestaurantsGoodForGroups",
-    "RestaurantsTakeOut",
-    "RestaurantsReservations",
-    "RestaurantsDelivery",
-    "RestaurantsTableService",
-)
+_WEEKDAYS = WEEKDAYS
+_SERVICE = SERVICE_FLAGS
+_ACCESS = ACCESSIBILITY_FLAGS
+_RESTAURANT = RESTAURANT_FLAGS
 
 
 def _warehouse_ctes(trim: bool = False, weighted: bool = True) -> str:
@@ -163,27 +166,8 @@ DIM_REVIEW = _select(WAREHOUSE_CTES, "SELECT * FROM review")
 FACT_TENDENCY = _select(WAREHOUSE_CTES, "SELECT * FROM tendency")
 FACT_TENDENCY_UNWEIGHTED = _select(UNWEIGHTED_WAREHOUSE_CTES, "SELECT * FROM tendency")
 
-_PK = (
-    ("business", ("business_id",)),
-    ("category", ("category_id",)),
-    ("business_category", ("business_id", "category_id")),
-    ("service", ("service_id",)),
-    ("accessibility", ("accessibility_id",)),
-    ("restaurant", ("restaurant_id",)),
-    ("elite", ("user_id", "year")),
-    ("review", ("review_id",)),
-    ("tendency", ("business_id", "service_id", "restaurant_id", "accessibility_id")),
-)
-_FK = (
-    ("business_category", "business_id", "business"),
-    ("business_category", "category_id", "category"),
-    ("review", "business_id", "business"),
-    ("review", "user_id", "elite"),
-    ("tendency", "business_id", "business"),
-    ("tendency", "accessibility_id", "accessibility"),
-    ("tendency", "restaurant_id", "restaurant"),
-    ("tendency", "service_id", "service"),
-)
+_PK = PRIMARY_KEYS
+_FK = FOREIGN_KEYS
 
 
 def _pk_check(table: str, cols: tuple[str, ...]) -> str:
@@ -239,17 +223,7 @@ WAREHOUSE_LOAD = _select(
     WAREHOUSE_CTES,
     "\nUNION ALL\n".join(
         f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
-        for t in (
-            "category",
-            "business",
-            "business_category",
-            "service",
-            "accessibility",
-            "restaurant",
-            "review",
-            "elite",
-            "tendency",
-        )
+        for t in WAREHOUSE_TABLES
     ),
 )
 

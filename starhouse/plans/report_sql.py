@@ -12,6 +12,7 @@ Parameterised reports are templates with ``{state}``, ``{business_name}`` or
 from __future__ import annotations
 
 from starhouse.operators.warehouse_sql import WAREHOUSE_CTES
+from starhouse.sources.schemas import RESTAURANT_FLAGS
 
 
 def sql_literal(value: str) -> str:
@@ -152,28 +153,8 @@ FROM service s JOIN business b ON b.business_id = s.business_id
 JOIN tendency t ON t.business_id = b.business_id
 WHERE s.Wifi IN ('paid', 'no', 'free') GROUP BY s.Wifi""")
 
-_ANY_RESTAURANT = " OR ".join(
-    f"r.{f} = true"
-    for f in (
-        "RestaurantsPriceRange2",
-        "RestaurantsGoodForGroups",
-        "RestaurantsTakeOut",
-        "RestaurantsReservations",
-        "RestaurantsDelivery",
-        "RestaurantsTableService",
-    )
-)
-_NO_RESTAURANT = " AND ".join(
-    f"r.{f} = false"
-    for f in (
-        "RestaurantsPriceRange2",
-        "RestaurantsGoodForGroups",
-        "RestaurantsTakeOut",
-        "RestaurantsReservations",
-        "RestaurantsDelivery",
-        "RestaurantsTableService",
-    )
-)
+_ANY_RESTAURANT = " OR ".join(f"r.{f} = true" for f in RESTAURANT_FLAGS)
+_NO_RESTAURANT = " AND ".join(f"r.{f} = false" for f in RESTAURANT_FLAGS)
 
 RATING_BY_BUSINESS_TYPE = _q(f"""
 SELECT 'Restaurant' AS business_type, {_mean_r4('sum(t.r4)', 'count(t.r4)', 1)} AS rating
