@@ -2,6 +2,7 @@
 
 from starhouse.streaming.reviews import (
     MonthlyRatingSink,
+    compact_monthly_deltas,
     compact_review_log,
     ReviewTableSink,
     read_monthly_rating,
@@ -12,6 +13,7 @@ from starhouse.streaming.reviews import (
 
 __all__ = [
     "MonthlyRatingSink",
+    "compact_monthly_deltas",
     "compact_review_log",
     "ReviewTableSink",
     "read_monthly_rating",

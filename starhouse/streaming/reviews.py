@@ -38,7 +38,7 @@ from starhouse.sources.schemas import REVIEWS
 # Version of the state and log layout written by these jobs. A change to the streaming
 # aggregation or the logs needs a new version, so old checkpoints are never resumed
 # with an incompatible plan.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def survivor_updates(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
@@ -109,13 +109,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _latest_base(spark: SparkSession, target: str) -> tuple[int, str] | None:
     """(last batch folded in, attempt) of the newest completed compaction, if any."""
-    done = _read_or_none(spark, _base_done_path(target))
-    if done is None:
-        return None
-    row = done.agg(F.min(F.struct((-F.col("upto")).alias("newest_first"), F.col("attempt"))).alias("m")).first()
-    if row is None or row["m"] is None:
-        return None
-    return -row["m"]["newest_first"], row["m"]["attempt"]
+    return _newest_done(spark, _base_done_path(target))
 
 
 def survivor_log(spark: SparkSession, target: str) -> DataFrame | None:
@@ -239,14 +233,72 @@ class MonthlyRatingSink:
         _write_attempt(deltas, self.target, batch_id)
 
 
-def read_monthly_rating(spark: SparkSession, target: str, business: DataFrame) -> DataFrame:
-    """Current monthly ratings: the deltas of one completed attempt per batch, summed per
-    month, for businesses of the warehouse."""
+def _monthly_base_path(target: str) -> str:
+    return f"{target.rstrip('/')}/monthly_base"
+
+
+def _monthly_base_done_path(target: str) -> str:
+    return f"{target.rstrip('/')}/monthly_base_done"
+
+
+def _newest_done(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(upto, attempt) of the newest completed snapshot under a marker folder."""
+    done = _read_or_none(spark, path)
+    if done is None:
+        return None
+    row = done.agg(F.min(F.struct((-F.col("upto")).alias("newest_first"), F.col("attempt"))).alias("m")).first()
+    if row is None or row["m"] is None:
+        return None
+    return -row["m"]["newest_first"], row["m"]["attempt"]
+
+
+def _monthly_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Per (business, year, month) sums: the newest monthly base plus the deltas of one
+    completed attempt per later batch. Columns include ``batch_id`` (the base's rows carry
+    the last batch folded in)."""
     deltas = spark.read.parquet(_deltas_path(target))
     done = spark.read.parquet(_done_path(target)).select("batch_id", "attempt")
     chosen = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    cols = ["business_id", "year", "month", "star_sum", "star_count", "reviews", "batch_id"]
+    rows = deltas.join(chosen, ["batch_id", "attempt"]).select(*cols)
+    base = _newest_done(spark, _monthly_base_done_path(target))
+    if base is None:
+        return rows
+    upto, attempt = base
+    folded = spark.read.parquet(f"{_monthly_base_path(target)}/upto={upto}/attempt={attempt}")
+    return folded.withColumn("batch_id", F.lit(upto)).select(*cols).unionByName(rows.where(F.col("batch_id") > upto))
+
+
+def compact_monthly_deltas(spark: SparkSession, target: str) -> int | None:
+    """Fold the monthly deltas of every batch except the newest into a base snapshot (one
+    row per business and month), marked complete after it is written. Returns the last
+    batch folded in (None when there is nothing to fold)."""
+    done = _read_or_none(spark, _done_path(target))
+    if done is None:
+        return None
+    newest = done.agg(F.max("batch_id").alias("b")).first()["b"]
+    base = _newest_done(spark, _monthly_base_done_path(target))
+    upto = newest - 1
+    if upto < 0 or (base is not None and upto <= base[0]):
+        return None
+    folded = (
+        _monthly_totals(spark, target)
+        .where(F.col("batch_id") <= upto)
+        .groupBy("business_id", "year", "month")
+        .agg(F.sum("star_sum").alias("star_sum"), F.sum("star_count").alias("star_count"), F.sum("reviews").alias("reviews"))
+    )
+    attempt = "a" + uuid.uuid4().hex
+    folded.write.mode("errorifexists").parquet(f"{_monthly_base_path(target)}/upto={upto}/attempt={attempt}")
+    marker = spark.createDataFrame([(upto, attempt)], "done_upto long, done_attempt string")
+    marker.write.mode("errorifexists").parquet(f"{_monthly_base_done_path(target)}/upto={upto}/attempt={attempt}")
+    return upto
+
+
+def read_monthly_rating(spark: SparkSession, target: str, business: DataFrame) -> DataFrame:
+    """Current monthly ratings: the newest base plus the deltas of one completed attempt
+    per later batch, summed per month, for businesses of the warehouse."""
     totals = (
-        deltas.join(chosen, ["batch_id", "attempt"])
+        _monthly_totals(spark, target)
         .groupBy("business_id", "year", "month")
         .agg(F.sum("star_sum").alias("s"), F.sum("star_count").alias("n"), F.sum("reviews").alias("r"))
         .where(F.col("r") > 0)

@@ -14,6 +14,7 @@ from starhouse.sources.files import Sources
 from starhouse.sources.schemas import BUSINESSES, CHECKINS, ELITE_YEARS, REVIEWERS, REVIEWS
 from starhouse.streaming import (
     MonthlyRatingSink,
+    compact_monthly_deltas,
     compact_review_log,
     ReviewTableSink,
     read_monthly_rating,
@@ -150,10 +151,12 @@ def test_compaction_keeps_results(spark, scratch):
     assert compact_review_log(spark, table) == 0
     assert compact_review_log(spark, monthly) == 0
     assert compact_review_log(spark, monthly) is None  # nothing new to fold
+    assert compact_monthly_deltas(spark, monthly) == 0
     for i, rows in enumerate(FILES[2:], start=2):
         spark.createDataFrame(rows, REVIEWS).coalesce(1).write.parquet(os.path.join(incoming, f"part{i}"))
     run()
     assert compact_review_log(spark, table) == 2
+    assert compact_monthly_deltas(spark, monthly) == 2
 
     src = _batch_sources(spark)
     wh = Warehouse.from_sources(src)
