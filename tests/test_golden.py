@@ -159,3 +159,13 @@ def test_checkin_activity(spark, wh):
 def test_elite_year_activity(wh):
     got = sorted(rows(R.elite_year_activity(wh), "year", "elite_members", "reviews", "rating"))
     assert got == [(2019, 1, 0, None), (2020, 2, 2, 3.5)]
+
+
+def test_all_tables_conform_to_storage_types(wh):
+    from starhouse.operators.sinks import conform_types
+
+    for name, table in wh.tables().items():
+        conformed = conform_types(table)
+        kinds = {f.dataType.typeName() for f in conformed.schema.fields}
+        assert not kinds & {"boolean", "double", "float"}, name
+        assert conformed.count() == table.count(), name
