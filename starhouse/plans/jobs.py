@@ -270,6 +270,15 @@ def elite_year_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.elite_year_activity(_wh(spark, source_dir))
 
 
+def category_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_share_by_state(_wh(spark, source_dir, trim_labels=True))
+
+
+def checkin_review_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return reports.checkin_review_ratio(src.checkins, Warehouse.from_sources(src))
+
+
 def checkin_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return reports.checkin_activity(src.checkins, src.businesses)

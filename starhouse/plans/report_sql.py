@@ -11,7 +11,7 @@ Parameterised reports are templates with ``{state}``, ``{business_name}`` or
 
 from __future__ import annotations
 
-from starhouse.operators.warehouse_sql import WAREHOUSE_CTES
+from starhouse.operators.warehouse_sql import TRIMMED_WAREHOUSE_CTES, WAREHOUSE_CTES
 from starhouse.sources.schemas import RESTAURANT_FLAGS
 
 
@@ -282,6 +282,34 @@ FROM (SELECT DISTINCT user_id, year FROM elite) m
 LEFT JOIN review r ON r.user_id = m.user_id AND extract(year FROM r.date) = m.year
 GROUP BY m.year""")
 
+CATEGORY_SHARE_BY_STATE = "WITH " + TRIMMED_WAREHOUSE_CTES + """
+SELECT b.state, c.category_name AS category, count(*) AS businesses,
+       count(*)::double / (SELECT count(*) FROM business b2 WHERE b2.state = b.state) AS share
+FROM business b
+JOIN business_category bc ON bc.business_id = b.business_id
+JOIN category c ON c.category_id = bc.category_id
+WHERE b.state IS NOT NULL
+GROUP BY b.state, c.category_name
+"""
+
+CHECKIN_REVIEW_RATIO = _q("""
+SELECT coalesce(v.business_id, r.business_id) AS business_id, coalesce(v.year, r.year) AS year,
+       coalesce(v.month, r.month) AS month, coalesce(v.checkins, 0) AS checkins, coalesce(r.reviews, 0) AS reviews
+FROM (
+  SELECT c.business_id, cast(extract(year FROM ts) AS INTEGER) AS year,
+         cast(extract(month FROM ts) AS INTEGER) AS month, count(*) AS checkins
+  FROM (SELECT business_id, try_strptime(trim(unnest(string_split(date, ','))), '%Y-%m-%d %H:%M:%S') AS ts
+        FROM checkins) c
+  WHERE ts IS NOT NULL AND c.business_id IN (SELECT business_id FROM business)
+  GROUP BY 1, 2, 3) v
+FULL JOIN (
+  SELECT r.business_id, cast(extract(year FROM r.date) AS INTEGER) AS year,
+         cast(extract(month FROM r.date) AS INTEGER) AS month, count(*) AS reviews
+  FROM review r
+  WHERE r.date IS NOT NULL AND r.business_id IN (SELECT business_id FROM business)
+  GROUP BY 1, 2, 3) r
+ON v.business_id = r.business_id AND v.year = r.year AND v.month = r.month""")
+
 # Parameters used by the runnable jobs.
 DEFAULT_STATE = "PA"
 DEFAULT_BUSINESS_NAME = "Quickbite Burgers"

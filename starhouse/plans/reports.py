@@ -432,3 +432,46 @@ def elite_year_activity(wh: Warehouse) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"),
         half_up_quotient(F.sum("s"), F.sum("c"), 2).alias("rating"),
     )
+
+
+def category_share_by_state(trimmed: Warehouse) -> DataFrame:
+    """Per non-NULL state and category label: businesses of the state listing the label
+    and their share of all the state's businesses. Takes a warehouse built with trimmed
+    labels, so ' Food' and 'Food' are one category."""
+    states = trimmed.business.where(F.col("state").isNotNull()).select("business_id", "state")
+    totals = states.groupBy("state").agg(F.count(F.lit(1)).alias("total"))
+    per_label = (
+        states.join(trimmed.business_category, "business_id")
+        .groupBy("state", "category_id")
+        .agg(F.count(F.lit(1)).alias("businesses"))
+    )
+    return (
+        per_label.join(totals, "state")
+        .join(trimmed.category, "category_id")
+        .select(
+            "state",
+            F.col("category_name").alias("category"),
+            "businesses",
+            ratio(F.col("businesses"), F.col("total")).alias("share"),
+        )
+    )
+
+
+def checkin_review_ratio(checkins: DataFrame, wh: Warehouse) -> DataFrame:
+    """Per business and month: check-ins and warehouse reviews side by side (0 where a
+    month has only one of them), for businesses of the warehouse. Both sides are
+    aggregated per (business, year, month) before the full outer join."""
+    visits = checkin_activity(checkins, wh.business)
+    reviews = (
+        _review_months(wh.review.where(F.col("business_id").isNotNull() & F.col("date").isNotNull()))
+        .groupBy("business_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("reviews"))
+        .join(wh.business.select("business_id"), "business_id", "left_semi")
+    )
+    return visits.join(reviews, ["business_id", "year", "month"], "full").select(
+        "business_id",
+        "year",
+        "month",
+        F.coalesce(F.col("checkins"), F.lit(0)).alias("checkins"),
+        F.coalesce(F.col("reviews"), F.lit(0)).alias("reviews"),
+    )

@@ -169,3 +169,30 @@ def test_all_tables_conform_to_storage_types(wh):
         kinds = {f.dataType.typeName() for f in conformed.schema.fields}
         assert not kinds & {"boolean", "double", "float"}, name
         assert conformed.count() == table.count(), name
+
+
+def test_category_share_by_state(spark):
+    trimmed = Warehouse.from_sources(golden_sources(spark), trim_labels=True)
+    got = sorted(rows(R.category_share_by_state(trimmed), "state", "category", "businesses", "share"))
+    assert got == [("AZ", "Bars", 2, 1.0), ("AZ", "Food", 2, 1.0)]
+
+
+def test_checkin_review_ratio(spark, wh):
+    # made-up check-in lists, as in test_checkin_activity
+    checkins = spark.createDataFrame(
+        [
+            ("b1", "2020-01-01 10:00:00, 2020-01-31 23:59:59, 2020-02-01 00:00:00"),
+            ("b1", "2020-01-01 10:00:00, 2020-01-31 23:59:59, 2020-02-01 00:00:00"),
+            ("b2", "not a time, 2019-12-31 08:00:00"),
+            ("zz", "2020-01-01 10:00:00"),
+        ],
+        "business_id string, date string",
+    )
+    got = sorted(rows(R.checkin_review_ratio(checkins, wh), "business_id", "year", "month", "checkins", "reviews"))
+    assert got == [
+        ("b1", 2020, 1, 4, 2),
+        ("b1", 2020, 2, 2, 0),
+        ("b2", 2019, 12, 1, 0),
+        ("b2", 2021, 3, 0, 1),
+        ("b4", 2021, 4, 0, 1),
+    ]

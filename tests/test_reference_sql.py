@@ -61,6 +61,8 @@ PAIRS = {
     "stream_monthly_rating": (jobs.stream_monthly_rating, R.MONTHLY_RATING_ALL),
     "checkin_activity": (jobs.checkin_activity, R.CHECKIN_ACTIVITY),
     "elite_year_activity": (jobs.elite_year_activity, R.ELITE_YEAR_ACTIVITY),
+    "category_share_by_state": (jobs.category_share_by_state, R.CATEGORY_SHARE_BY_STATE),
+    "checkin_review_ratio": (jobs.checkin_review_ratio, R.CHECKIN_REVIEW_RATIO),
 }
 
 # Reports whose row order is part of the result.
