@@ -119,3 +119,15 @@ def _slice_of(value, boundaries):
 @given(st.lists(st.text(max_size=4), max_size=6), st.one_of(st.none(), st.text(max_size=6)))
 def test_every_value_falls_in_exactly_one_slice(boundaries, value):
     assert len(_slice_of(value, boundaries)) == 1
+
+
+def test_command_line_load_keys_and_report(spark, scratch):
+    from starhouse.__main__ import main
+
+    target = os.path.join(scratch, "warehouse")
+    assert main(["load", "--source", data_dir("sf0.001"), "--target", target]) == 0
+    assert main(["keys", "--target", target]) == 0
+    out = os.path.join(scratch, "report")
+    assert main(["report", "rating_by_state", "--source", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["state", "rating"]
+    assert main(["report", "no_such_job", "--source", data_dir("sf0.001"), "--output", out + "2"]) == 2
