@@ -131,3 +131,50 @@ def test_command_line_load_keys_and_report(spark, scratch):
     assert main(["report", "rating_by_state", "--source", data_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).columns == ["state", "rating"]
     assert main(["report", "no_such_job", "--source", data_dir("sf0.001"), "--output", out + "2"]) == 2
+
+
+def test_jdbc_export_conforms_every_table(spark, monkeypatch):
+    from starhouse.plans import load
+    from starhouse.plans.warehouse import Warehouse
+    from tests.fixture import golden_sources
+
+    written = {}
+
+    def capture(df, url, table, properties, column_types=None):
+        written[table] = (df.schema, column_types, properties)
+
+    monkeypatch.setattr(load, "write_jdbc", capture)
+    # made-up connection settings; nothing is contacted
+    props = {"driver": "org.example.Driver", "user": "u", "password": "p"}
+    load.export_warehouse_jdbc(Warehouse.from_sources(golden_sources(spark)), "jdbc:example://host/db", props)
+    assert sorted(written) == sorted(
+        ["category", "business", "business_category", "service", "accessibility", "restaurant", "review", "elite",
+         "tendency"]
+    )
+    for table, (schema, column_types, properties) in written.items():
+        assert not {f.dataType.typeName() for f in schema.fields} & {"boolean", "double", "float"}, table
+        strings = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+        assert column_types == ", ".join(f"{s} VARCHAR(4000)" for s in strings)
+        assert properties == props
+
+
+def test_read_jdbc_uses_slices(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from starhouse.sources import read_jdbc
+
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        calls.append(dict(table=table, column=column, bounds=(lowerBound, upperBound, numPartitions),
+                          predicates=predicates))
+        return spark.range(1)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    read_jdbc(spark, "jdbc:example://h/db", "reviewers", {}, ["user_id", "average_stars", "useful"], "user_id", 4)
+    read_jdbc(spark, "jdbc:example://h/db", "elite", {}, numeric_key="year", lower_bound=2005, upper_bound=2022)
+    assert calls[0]["table"] == "(SELECT user_id, average_stars, useful FROM reviewers) src"
+    assert calls[0]["predicates"] == string_slices("user_id", id_boundaries(4))
+    assert len(calls[0]["predicates"]) == 5
+    assert calls[1]["column"] == "year" and calls[1]["bounds"] == (2005, 2022, 8)
