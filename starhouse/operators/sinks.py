@@ -129,6 +129,17 @@ def latest_load(spark: SparkSession, root: str) -> str | None:
     return _latest(spark, f"{root.rstrip('/')}/loads")
 
 
+def with_bloom_filters(writer, columns: Sequence[str]):
+    """Ask the Parquet writer for bloom filters on ``columns``, sized from the values each
+    row group actually holds (a fixed-size filter costs about 1 MB per column and row
+    group, whatever the number of values)."""
+    for column in columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    if columns:
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    return writer
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -146,8 +157,5 @@ def write_clustered(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    writer = clustered.write.mode("errorifexists")
-    for column in lookup_columns:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-    writer.parquet(path)
+    with_bloom_filters(clustered.write.mode("errorifexists"), lookup_columns).parquet(path)
     return spark.read.parquet(path)

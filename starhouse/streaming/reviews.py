@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from starhouse.functions import half_up_quotient
 from starhouse.operators.dimensions import REVIEW_COLUMNS, SURVIVOR_ORDER, elite_review_candidates, nulls_last_key
+from starhouse.operators.sinks import with_bloom_filters
 from starhouse.sources.schemas import REVIEWS
 
 # Version of the state and log layout written by these jobs. A change to the streaming
@@ -77,9 +78,7 @@ def _append_changes(batch: DataFrame, target: str, batch_id: int) -> None:
     filter on it, so a lookup of a few ids reads few row groups."""
     rows = batch.select("review_id", "best", "seen", F.lit(batch_id).alias("batch_id"))
     rows = rows.sortWithinPartitions("review_id")
-    rows.write.mode("append").option("parquet.bloom.filter.enabled#review_id", "true").partitionBy("batch_id").parquet(
-        _changes_path(target)
-    )
+    with_bloom_filters(rows.write.mode("append"), ["review_id"]).partitionBy("batch_id").parquet(_changes_path(target))
 
 
 def _flatten(best: DataFrame) -> DataFrame:
