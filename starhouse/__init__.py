@@ -11,6 +11,8 @@ Sub-packages:
 * ``operators``  – table builders, integrity audits, profiles and sinks
 * ``plans``      – the warehouse as a unit, the reports, and runnable jobs
 * ``streaming``  – incremental maintenance of the review table and monthly ratings
+
+``python -m starhouse`` runs the load, the key checks or any report from the command line.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
