@@ -155,7 +155,8 @@ def write_clustered(
     key that holds a large share of the rows over several files instead of one task.
     ``lookup_columns`` get Parquet bloom filters for point lookups on the other keys."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution sizes the ranges from the data.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    clustered = ranged.sortWithinPartitions(*keys)
     with_bloom_filters(clustered.write.mode("errorifexists"), lookup_columns).parquet(path)
     return spark.read.parquet(path)
