@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.main_text import extract_main_text
 from starhouse.llm.near_duplicates import near_duplicate_groups
+from starhouse.llm.nearest import nearest_by_inner_product
 from starhouse.llm.packing import pack_pieces, token_pieces
+from starhouse.llm.quality_model import fit_quality, score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.substrings import remove_repeated_passages
+from starhouse.llm.token_matrices import pack_token_matrices
 from starhouse.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -59,3 +63,31 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"), F.size("toxic_passages").alias("n_passages")
     )
+
+
+def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids."""
+    return pack_token_matrices(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one, by whole-number inner product."""
+    wide = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform(wide, lambda x: F.floor(64 * x)).alias("vector")
+    vectors = read_table(spark, folder, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), whole)
+    return nearest_by_inner_product(vectors, F.col("id") % 20 == 0, k=20).withColumnRenamed("id", "vec_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    text = F.col("main_text").alias("text")
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; a fifth of the labels is held out for testing."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), _fold(5) == 0
+    model = fit_quality(docs, read_table(spark, folder, "labels"), usable=~held_out)
+    score = F.col("quality")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
