@@ -11,6 +11,7 @@ from starhouse.llm.main_text import extract_main_text
 from starhouse.llm.near_duplicates import near_duplicate_groups
 from starhouse.llm.nearest import nearest_by_inner_product
 from starhouse.llm.packing import pack_pieces, token_pieces
+from starhouse.llm.pieces import encode_texts
 from starhouse.llm.quality_model import fit_quality, score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.substrings import remove_repeated_passages
@@ -91,3 +92,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs, read_table(spark, folder, "labels"), usable=~held_out)
     score = F.col("quality")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of all documents by best total score, part by part."""
+    return encode_texts(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
