@@ -36,9 +36,7 @@ class Vocabulary:
     """Pieces with scores, a trie over them, and the ids of single bytes for all other characters."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:  # the last field says: judge by total score, whatever the model's own way
-            model = sentencepiece.SentencePieceProcessor(model_proto=file.read() + b"\x12\x02\x18\x01")
-        self.library = model
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
         self.bytes_of = [b""] * len(every)
         self.byte_ids = {}
@@ -51,7 +49,6 @@ class Vocabulary:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.pieces[piece] = (model.get_score(i), i)
                 self.bytes_of[i] = piece.replace(SPACE, " ").encode()
-        self.byte_set = set(self.byte_ids.values())
         if len(self.byte_ids) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the vocabulary needs an id for every byte, and no piece may have a space after other characters")
         self.longest = max(map(len, self.pieces))
@@ -62,6 +59,7 @@ class Vocabulary:
                 if piece[:end] not in nodes:
                     nodes[piece[:end]] = len(scores)
                     scores.append(self.pieces.get(piece[:end], (NEVER,))[0])
+        self.beginnings = {piece: scores[node] for piece, node in nodes.items()}
         steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), n) for p, n in nodes.items() if p)
         self.steps, self.next = np.array(steps).T
         self.scores = np.array(scores)
@@ -74,21 +72,20 @@ class Vocabulary:
             found += [self.pieces[piece][1]] if piece in self.pieces else [self.byte_ids[b] for b in piece.encode()]
         return found
 
-    def encode_parts(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of short texts that start with a space. The library rounds scores too much once a byte is needed."""
-        found = self.library.encode([t[1:] for t in texts], num_threads=1)
-        return [self.encode_part(t) if not self.byte_set.isdisjoint(x) else np.array(x, np.int32) for t, x in zip(texts, found)]
-
     def encode_part(self, text: str) -> np.ndarray:
-        """The ids of a short text, found by trying every last piece of every beginning; ties to the longer piece."""
-        text = text.replace(" ", SPACE)
-        best, back = [0.0] + [NEVER] * len(text), [0] * (len(text) + 1)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                score = self.pieces.get(text[start:end], (UNKNOWN if end - start == 1 else NEVER,))[0] + best[start]
-                if score > best[end]:
-                    best[end], back[end] = score, end - start
-        lengths, at = [], len(text)
+        """The ids of a short text, found by extending the best way to each of its places by every piece."""
+        text, end_of_text = text.replace(" ", SPACE), len(text)
+        best, back = [0.0] + [2 * NEVER] * end_of_text, [0] * (end_of_text + 1)
+        for start in range(end_of_text):
+            so_far = best[start]
+            for end in range(start + 1, end_of_text + 1):
+                if (score := self.beginnings.get(text[start:end])) is None:
+                    break
+                if so_far + score > best[end]:
+                    best[end], back[end] = so_far + score, end - start
+            if so_far + UNKNOWN > best[start + 1]:
+                best[start + 1], back[start + 1] = so_far + UNKNOWN, 1
+        lengths, at = [], end_of_text
         while at:
             lengths.append(back[at])
             at -= back[at]
@@ -188,10 +185,11 @@ def _encode_ordinary(path: str):
             keys, one, inverse = np.unique(parts.hashes(), return_index=True, return_inverse=True)
             if len(pieces.known) > MOST_CACHED:
                 pieces.known = {}
-            raw, names = data.tobytes(), keys.tolist()
-            new = {k: raw[a:b].decode() for k, a, b in zip(names, parts.starts[one].tolist(), parts.ends[one].tolist()) if k not in pieces.known}
-            pieces.known.update(zip(new, pieces.encode_parts(list(new.values()))))
-            ids = [pieces.known[k] for k in names]
+            raw, ids = data.tobytes(), []
+            for key, a, b in zip(keys.tolist(), parts.starts[one].tolist(), parts.ends[one].tolist()):
+                if (own := pieces.known.get(key)) is None:
+                    own = pieces.known[key] = pieces.encode_part(raw[a:b].decode())
+                ids.append(own)
             sizes = np.array([len(x) for x in ids], np.int64)
             pool, begin, size = np.concatenate([np.zeros(0, np.int32), *ids]), np.cumsum(sizes) - sizes, sizes[inverse]
             ends = np.concatenate([[0], np.cumsum(size)])
