@@ -5,7 +5,8 @@ sequence has tokens. The plan solves the configuration linear program over it: w
 of a sequence to use, and how often. Multiplicative weights make lengths that lag behind more
 valuable; the most valuable filling under the current weights is found by a knapsack dynamic
 program. Fillings are used a whole number of times; what rounding leaves over is packed one
-sequence at a time, the longest piece first and the rest filled as tightly as possible.
+sequence at a time, the longest piece first and the rest filled as tightly as possible. Where
+short pieces are scarce, plain best fit may need fewer sequences; then its plan is taken.
 
 Spark then gives every piece its rank among those of its length, and the plan says where
 that rank goes.
@@ -87,8 +88,30 @@ def _tightest(lengths: list[int], counts: np.ndarray, room: int) -> dict[int, in
     return found
 
 
+def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Best fit from the longest length down, for all pieces of a length and all equal sequences at once."""
+    open_: list[list[tuple[dict[int, int], int]]] = [[] for _ in range(capacity + 1)]
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left, room = int(counts[length]), length
+        while left:
+            while room < capacity and not open_[room]:
+                room += 1
+            filling, times = open_[room].pop() if open_[room] else ({}, left)
+            copies = min(left, room // length)
+            used = min(times, left // copies)
+            if used < times and filling:
+                open_[room].append((filling, times - used))
+            open_[room - copies * length].append((filling | {length: copies}, used))
+            left -= copies * used
+    return [group for groups in open_ for group in groups]
+
+
 def plan_fillings(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     """How to pack counts[n] pieces of each length n: fillings {length: copies} and how often each."""
+    return min(_from_program(counts, capacity), _best_fit(counts, capacity), key=lambda plan: sum(times for _, times in plan))
+
+
+def _from_program(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     left, plan = counts.copy(), []
 
     def use(filling: dict[int, int], times: int) -> None:

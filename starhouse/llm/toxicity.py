@@ -167,7 +167,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     size = {k: float(v) for k, v in texts.items()}
     share = n / (size[0] + size[1])
     prior = PRIOR * share
-    odds = lambda hits, of: np.log((hits + prior) / np.maximum(of + PRIOR - hits - prior, 0.5))
+    odds = lambda hits, of: np.log((hits + prior) / (of + PRIOR))  # against all tokens, of which each is a small part
     spread = np.sqrt(1 / (bad + prior) + 1 / (n - bad + prior))
     scores = odds(bad, size[1]) - odds(n - bad, size[0]) - caution * spread
     good = np.flatnonzero(scores > 0)
