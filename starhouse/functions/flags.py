@@ -11,8 +11,9 @@ from starhouse.functions.text import strip_ws
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-# WiFi level written with optional Python-style quoting: u'free', 'free', free.
-WIFI_PATTERN = r"^(?:u')?'?([^']*)'?$"
+# WiFi level written with optional Python-style quoting: u'free', 'free', free. The last
+# sign means the very end; a line break after the closing quote doesn't fit.
+WIFI_PATTERN = r"^(?:u')?'?([^']*)'?\z"
 
 
 def lenient_flag(text: Column) -> Column:

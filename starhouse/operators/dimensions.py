@@ -167,16 +167,26 @@ def elite_review_candidates(reviews: DataFrame, elite_years: DataFrame) -> DataF
 SURVIVOR_ORDER = ("user_id", "year", "business_id", "stars", "useful", "text", "date")
 
 
-def keep_one_per_review(candidates: DataFrame) -> DataFrame:
-    """One row per review_id: the smallest by SURVIVOR_ORDER, ascending, NULLs last.
+def keep_one_per_review(candidates: DataFrame, order: tuple[str, ...] = SURVIVOR_ORDER) -> DataFrame:
+    """One row per review_id: the smallest by ``order``, ascending, NULLs last.
 
     ``min`` of an ordering struct is an ordinary aggregate with a map-side partial step, so
     a review_id repeated many times is reduced before the shuffle."""
-    best = candidates.groupBy("review_id").agg(F.min(nulls_last_key(*SURVIVOR_ORDER)).alias("best"))
-    return best.select("review_id", *[F.col(f"best.{c}").alias(c) for c in SURVIVOR_ORDER])
+    best = candidates.groupBy("review_id").agg(F.min(nulls_last_key(*order)).alias("best"))
+    return best.select("review_id", *[F.col(f"best.{c}").alias(c) for c in order])
 
 
 def dim_review(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     """Reviews by ever-elite authors, text reduced to letters and spaces, texts of 4000
     characters or more dropped, one row per review_id."""
     return keep_one_per_review(elite_review_candidates(reviews, elite_years)).select(*REVIEW_COLUMNS)
+
+
+def review_ratings(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_review` without text and date, which are then never shuffled.
+
+    Text and date come last in SURVIVOR_ORDER, so the other values of the smallest row are
+    the smallest without them."""
+    candidates = elite_review_candidates(reviews, elite_years)
+    ratings = keep_one_per_review(candidates, SURVIVOR_ORDER[:5])
+    return ratings.select(*[c for c in REVIEW_COLUMNS if c not in ("text", "date")])

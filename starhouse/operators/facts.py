@@ -42,8 +42,8 @@ FACT_COLUMNS = (
     "elite_count",
 )
 
-# Scale at which reviewer averages are summed exactly.
-AVERAGE_SCALE = 8
+# Scale at which reviewer averages are summed exactly; it holds all digits of a double from 1 to 5.
+AVERAGE_SCALE = 16
 
 
 def author_weights(elite: DataFrame) -> DataFrame:

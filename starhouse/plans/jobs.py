@@ -85,7 +85,7 @@ def fact_tendency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_tendency_unweighted(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return build_fact(wh.business, wh.review, wh.elite, wh.business_category, weighted=False)
+    return build_fact(wh.business, wh.ratings, wh.elite, wh.business_category, weighted=False)
 
 
 # Integrity, quality and storage
@@ -112,7 +112,7 @@ def business_attribute_profile(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_elite_count(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return quality.approx_elite_count(wh.business, wh.review, wh.elite)
+    return quality.approx_elite_count(wh.business, wh.ratings, wh.elite)
 
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,9 +287,14 @@ def checkin_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming
 
 
-def _stream_input(source_dir: str) -> tuple[str, str]:
-    """Folder and file filter under which the review stream finds its files."""
-    return source_dir.rstrip("/"), "reviews.parquet"
+def _stream_input(spark: SparkSession, source_dir: str) -> tuple[str, str | None]:
+    """Folder and file filter under which the review stream finds its files: the table's own
+    folder, or the one around it where the table is a single file."""
+    table = f"{source_dir.rstrip('/')}/reviews.parquet"
+    files = spark.read.parquet(table).inputFiles()
+    if any(name.endswith("/reviews.parquet") for name in files):
+        return source_dir.rstrip("/"), "reviews.parquet"
+    return table, None
 
 
 def stream_review_load(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -300,7 +305,7 @@ def stream_review_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     from starhouse.streaming.reviews import STATE_LAYOUT
 
     root = work_dir or job_dir(spark, f"stream_review_load-v{STATE_LAYOUT}", source_dir)
-    folder, glob = _stream_input(source_dir)
+    folder, glob = _stream_input(spark, source_dir)
     src = _sources(spark, source_dir)
     sink = ReviewTableSink(f"{root}/table")
     run_review_stream(spark, folder, src.elite_years, sink, f"{root}/checkpoint", path_glob=glob)
@@ -314,7 +319,7 @@ def stream_monthly_rating(spark: SparkSession, source_dir: str, work_dir: str |
     from starhouse.streaming.reviews import STATE_LAYOUT
 
     root = work_dir or job_dir(spark, f"stream_monthly_rating-v{STATE_LAYOUT}", source_dir)
-    folder, glob = _stream_input(source_dir)
+    folder, glob = _stream_input(spark, source_dir)
     src = _sources(spark, source_dir)
     sink = MonthlyRatingSink(f"{root}/state")
     run_review_stream(spark, folder, src.elite_years, sink, f"{root}/checkpoint", path_glob=glob)

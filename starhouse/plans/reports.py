@@ -319,7 +319,7 @@ def _state_activity(wh: Warehouse) -> DataFrame:
 
     The rating is derived from the activity's star sums, exactly as the fact derives
     its average_stars, so the reviews are aggregated once for both."""
-    activity = business_review_activity(wh.review, wh.elite).withColumn(
+    activity = business_review_activity(wh.ratings, wh.elite).withColumn(
         "r4", units(ratio(F.col("star_sum"), F.col("star_weight")), RATING_SCALE)
     )
     return wh.business.select("business_id", "state").join(activity, "business_id", "left")

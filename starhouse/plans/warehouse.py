@@ -40,6 +40,13 @@ class Warehouse:
         except KeyError as exc:
             raise AttributeError(name) from exc
 
+    @property
+    def ratings(self) -> DataFrame:
+        """The review table without text and date, for measures that need neither."""
+        if "ratings" not in self._tables:
+            self._tables["ratings"] = self._build(self, "ratings")
+        return self._tables["ratings"]
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in WAREHOUSE_TABLES}
 
@@ -66,7 +73,9 @@ class Warehouse:
                 return dims.dim_elite(sources.elite_years, sources.reviewers)
             if name == "review":
                 return dims.dim_review(sources.reviews, sources.elite_years)
-            return fact_tendency(wh.business, wh.review, wh.elite, wh.business_category, weighted)
+            if name == "ratings":
+                return dims.review_ratings(sources.reviews, sources.elite_years)
+            return fact_tendency(wh.business, wh.ratings, wh.elite, wh.business_category, weighted)
 
         return cls(build)
 
@@ -76,4 +85,4 @@ class Warehouse:
         missing = set(WAREHOUSE_TABLES) - set(tables)
         if missing:
             raise ValueError(f"missing warehouse tables: {sorted(missing)}")
-        return cls(lambda _wh, name: tables[name])
+        return cls(lambda _wh, name: tables["review"].drop("text", "date") if name == "ratings" else tables[name])

@@ -23,15 +23,15 @@ def string_slices(column: str, boundaries: Sequence[str]) -> list[str]:
     """WHERE predicates that split a string column into ``len(boundaries) + 2`` slices:
     below the first boundary, between consecutive ones, at or above the last, and NULL.
 
-    For non-NULL values the slices are complements of each other under any total order of
-    strings, so each row is read exactly once whatever the database's collation is."""
+    A slice takes what is below its own boundary and at or above every earlier one, so each
+    row is read exactly once under any total order of strings, even one in which the
+    boundaries are not ascending: the database may compare by its own collation."""
     bounds = sorted(set(boundaries))
     if not bounds:
         return [f"{column} IS NOT NULL", f"{column} IS NULL"]
-    preds = [f"{column} < {_quote(bounds[0])}"]
-    for low, high in zip(bounds, bounds[1:]):
-        preds.append(f"{column} >= {_quote(low)} AND {column} < {_quote(high)}")
-    preds.append(f"{column} >= {_quote(bounds[-1])}")
+    above = [f"{column} >= {_quote(b)}" for b in bounds]
+    preds = [" AND ".join([*above[:i], f"{column} < {_quote(b)}"]) for i, b in enumerate(bounds)]
+    preds.append(" AND ".join(above))
     preds.append(f"{column} IS NULL")
     return preds
 

@@ -180,28 +180,12 @@ def _contributions(best: DataFrame, sign: int) -> DataFrame:
     )
 
 
-# Largest set of repeated review ids looked up as a literal list (pushed into the change
-# log scan); larger sets use a semi-join.
-LOOKUP_LIST_LIMIT = 10_000
-
-
 class MonthlyRatingSink:
     """``foreachBatch`` sink that keeps monthly rating deltas current, retracting the
     contribution of a survivor when a later row of its review_id replaces it."""
 
-    def __init__(self, target: str, lookup_list_limit: int = LOOKUP_LIST_LIMIT):
+    def __init__(self, target: str):
         self.target = target
-        self.lookup_list_limit = lookup_list_limit
-
-    def _earlier(self, logged: DataFrame, repeated: DataFrame, batch_id: int) -> DataFrame:
-        """Logged rows of earlier batches for the repeated ids. A small id set is pushed
-        into the scan as a literal list (row groups and bloom filters skip the rest);
-        a larger one is matched with a semi-join."""
-        earlier = logged.where(F.col("batch_id") < batch_id)
-        few = [r[0] for r in repeated.limit(self.lookup_list_limit + 1).collect()]
-        if len(few) <= self.lookup_list_limit:
-            return earlier.where(F.col("review_id").isin(few) if few else F.lit(False))
-        return earlier.join(repeated, "review_id", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -215,9 +199,8 @@ class MonthlyRatingSink:
         )
         repeated = current.where(F.col("seen") > 1).select("review_id")
         logged = survivor_log(spark, self.target)
-        previous = (
-            self._earlier(logged, repeated, batch_id).groupBy("review_id").agg(F.min("best").alias("best"))
-        )
+        earlier = logged.where(F.col("batch_id") < batch_id).join(repeated, "review_id", "left_semi")
+        previous = earlier.groupBy("review_id").agg(F.min("best").alias("best"))
         signed = _contributions(current, 1).unionByName(_contributions(previous, -1))
         stars_known = F.col("stars").isNotNull()
         deltas = (

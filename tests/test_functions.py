@@ -76,3 +76,10 @@ def test_letters_only_keeps_length(spark):
 @given(st.text(min_size=0, max_size=30))
 def test_surrogate_key_python_matches_spark(spark, text):
     assert one(spark, surrogate_key(F.lit(text), "category")) == surrogate_key_value(text, "category")
+
+
+def test_wifi_followed_by_a_line_break_is_not_a_level(spark):
+    from starhouse.functions import unquote_wifi
+
+    rows = spark.createDataFrame([("'free'",), ("'free'\n",)], "wifi string")
+    assert [r[0] for r in rows.select(unquote_wifi(F.col("wifi"))).collect()] == ["free", ""]

@@ -110,3 +110,11 @@ def test_approx_elite_count_large_groups(spark):
     got = {r.business_id: r.elite_count_estimate for r in approx_elite_count(business, review, elite).collect()}
     assert abs(got["b1"] - 59_997) <= 0.05 * 59_997
     assert round(got["b2"]) == 3
+
+
+def test_reports_without_dates_never_carry_review_text(spark):
+    text_cleaned = "regexp_replace(text"
+    assert text_cleaned in jobs.dim_review(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    for job in (jobs.fact_tendency, jobs.rating_by_state, jobs.elite_rating_by_state, jobs.approx_elite_count):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert text_cleaned not in plan, job.__name__

@@ -95,8 +95,9 @@ def test_checkin_ids_keep_every_record(spark):
     assert sorted(map(tuple, got.drop("checkin_id").collect()), key=str) == sorted(map(tuple, source.collect()), key=str)
 
 
-def _slice_of(value, boundaries):
-    """Which slice a value falls in, by evaluating the predicates in plain Python."""
+def _slice_of(value, boundaries, order=lambda text: text):
+    """Which slice a value falls in, by evaluating the predicates in plain Python; ``order``
+    gives what a database compares texts by."""
     hits = []
     for i, pred in enumerate(string_slices("k", boundaries)):
         if pred == "k IS NULL":
@@ -109,7 +110,7 @@ def _slice_of(value, boundaries):
             ok = True
             for part in pred.split(" AND "):
                 op, literal = part.split(" ", 2)[1], part.split(" ", 2)[2][1:-1].replace("''", "'")
-                ok = ok and (value < literal if op == "<" else value >= literal)
+                ok = ok and (order(value) < order(literal) if op == "<" else order(value) >= order(literal))
         if ok:
             hits.append(i)
     return hits
@@ -119,6 +120,12 @@ def _slice_of(value, boundaries):
 @given(st.lists(st.text(max_size=4), max_size=6), st.one_of(st.none(), st.text(max_size=6)))
 def test_every_value_falls_in_exactly_one_slice(boundaries, value):
     assert len(_slice_of(value, boundaries)) == 1
+    assert len(_slice_of(value, boundaries, str.casefold)) == 1
+
+
+def test_ids_fall_in_one_slice_without_regard_to_case():
+    for value in (a + b for a in "-09AZ_az" for b in "-5Mm_z"):
+        assert len(_slice_of(value, id_boundaries(8), str.casefold)) == 1
 
 
 def test_command_line_load_keys_and_report(spark, scratch):

@@ -4,7 +4,6 @@ order, and a restart resumes without loss or doubles."""
 import os
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.dimensions import dim_review
@@ -21,7 +20,7 @@ from starhouse.streaming import (
     read_review_table,
     run_review_stream,
 )
-from tests.conftest import normalise
+from tests.conftest import data_dir, normalise
 
 # Made-up reviews arriving in four files: late rows, a repeated review_id whose later row
 # wins, an exact repeat, a later row that loses, and rows that never qualify.
@@ -113,13 +112,12 @@ class _FailOnce:
             raise RuntimeError("injected failure after the batch was written")
 
 
-@pytest.mark.parametrize("lookup_list_limit", [0, 10_000])
-def test_replayed_batch_is_not_counted_twice(spark, scratch, lookup_list_limit):
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
     incoming = os.path.join(scratch, "incoming")
     _write_files(spark, incoming, FILES)
     elite = spark.createDataFrame(ELITE, ELITE_YEARS)
     monthly, table = os.path.join(scratch, "monthly"), os.path.join(scratch, "table")
-    flaky_monthly = _FailOnce(MonthlyRatingSink(monthly, lookup_list_limit), batch=1)
+    flaky_monthly = _FailOnce(MonthlyRatingSink(monthly), batch=1)
     flaky_table = _FailOnce(ReviewTableSink(table), batch=2)
     for sink, target, ck in ((flaky_monthly, monthly, "ck_m"), (flaky_table, table, "ck_t")):
         try:
@@ -165,3 +163,15 @@ def test_compaction_keeps_results(spark, scratch):
     )
     got = read_monthly_rating(spark, monthly, src.businesses)
     assert normalise(got.collect()) == normalise(monthly_rating_all(wh).collect())
+
+
+def test_stream_jobs_read_a_folder_of_part_files(spark, scratch):
+    from starhouse.plans import jobs
+
+    for name in ("businesses", "checkins", "reviewers", "elite_years", "reviews"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    expected = normalise(jobs.dim_review(spark, scratch).collect())
+    assert normalise(jobs.stream_review_load(spark, scratch, f"{scratch}/work").collect()) == expected
+    ratings = normalise(jobs.stream_monthly_rating(spark, scratch, f"{scratch}/monthly").collect())
+    assert ratings == normalise(jobs.monthly_rating_all(spark, scratch).collect())
