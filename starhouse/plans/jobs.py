@@ -17,11 +17,12 @@ from starhouse.operators import dimensions as dims
 from starhouse.operators import integrity, quality
 from starhouse.operators.facts import fact_tendency as build_fact
 from starhouse.operators.sinks import conform_types, replace_table
-from starhouse.plans import load, reports
+from starhouse.plans import insights, load, reports
 from starhouse.plans.report_sql import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
 from starhouse.plans.storage import job_dir
 from starhouse.plans.warehouse import Warehouse
-from starhouse.sources.files import RawInputs, load_sources
+from starhouse.sources.files import RawInputs, load_sources, read_parquet, source_path
+from starhouse.sources.schemas import CATEGORY_PARENTS
 
 
 def _sources(spark: SparkSession, source_dir: str) -> RawInputs:
@@ -284,6 +285,35 @@ def checkin_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.checkin_activity(src.checkins, src.businesses)
 
 
+# Analyses
+
+
+def review_response_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return insights.review_response_lag(src.checkins, Warehouse.from_sources(src).review)
+
+
+def review_word_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.review_word_ratings(_wh(spark, source_dir).review)
+
+
+def business_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return insights.business_ranking(src.businesses, Warehouse.from_sources(src))
+
+
+def business_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.business_rating_trend(_wh(spark, source_dir))
+
+
+def rating_by_category_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings of the category groups that the table ``category_parents`` leads to."""
+    src = _sources(spark, source_dir)
+    parents = read_parquet(spark, source_path(source_dir, "category_parents"), CATEGORY_PARENTS)
+    folder = job_dir(spark, "category_groups", source_dir)
+    return insights.rating_by_category_group(src.businesses, parents, Warehouse.from_sources(src), folder)
+
+
 # Streaming
 
 

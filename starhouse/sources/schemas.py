@@ -74,6 +74,9 @@ REVIEWS = StructType(
     ]
 )
 
+# A label and one of its parents, or none for a top-level group.
+CATEGORY_PARENTS = StructType(_strings(["category_name", "parent_name"]))
+
 SOURCE_SCHEMAS = {
     "businesses": BUSINESSES,
     "checkins": CHECKINS,

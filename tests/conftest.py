@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("businesses", "checkins", "reviewers", "elite_years", "reviews")
+RAW_TABLES = ("businesses", "checkins", "reviewers", "elite_years", "reviews", "category_parents")
 
 
 def data_dir(name: str) -> str:

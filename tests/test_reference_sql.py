@@ -3,6 +3,7 @@
 import pytest
 
 from starhouse.operators import warehouse_sql as W
+from starhouse.plans import insight_sql as I
 from starhouse.plans import jobs
 from starhouse.plans import report_sql as R
 from tests.conftest import data_dir, duck, normalise
@@ -63,6 +64,11 @@ PAIRS = {
     "elite_year_activity": (jobs.elite_year_activity, R.ELITE_YEAR_ACTIVITY),
     "category_share_by_state": (jobs.category_share_by_state, R.CATEGORY_SHARE_BY_STATE),
     "checkin_review_ratio": (jobs.checkin_review_ratio, R.CHECKIN_REVIEW_RATIO),
+    "review_response_lag": (jobs.review_response_lag, I.REVIEW_RESPONSE_LAG),
+    "review_word_ratings": (jobs.review_word_ratings, I.REVIEW_WORD_RATINGS),
+    "business_ranking": (jobs.business_ranking, I.BUSINESS_RANKING),
+    "business_rating_trend": (jobs.business_rating_trend, I.BUSINESS_RATING_TREND),
+    "rating_by_category_group": (jobs.rating_by_category_group, I.RATING_BY_CATEGORY_GROUP),
 }
 
 # Reports whose row order is part of the result.
