@@ -62,22 +62,20 @@ def _orphans_by_child(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(child, key_column, parent, orphan_rows) for every declared foreign key, with one
     pass over each child table.
 
-    A child's key columns are left-joined to the distinct key values of each parent (so
-    rows are never multiplied), all its orphan counts come from one aggregation, and the
-    one-row result is unpivoted into one row per key."""
+    A child's rows are counted per key column and value before they meet the parents' keys, so
+    a key held by a large share of the rows is one row in the join."""
     children: dict[str, list[tuple[str, str]]] = {}
     for child, column, parent in FOREIGN_KEYS:
         children.setdefault(child, []).append((column, parent))
     per_child = []
     for child, checks in children.items():
-        rows = tables[child].select(*dict.fromkeys(c for c, _ in checks))
-        counts = []
-        for i, (column, parent) in enumerate(checks):
-            keys = tables[parent].select(column).where(F.col(column).isNotNull()).distinct()
-            rows = rows.join(keys.withColumn(f"_found{i}", F.lit(True)), column, "left")
-            orphan = F.col(column).isNotNull() & F.col(f"_found{i}").isNull()
-            counts.append(F.count(F.when(orphan, F.lit(1))).alias(column))
-        summary = rows.agg(*counts)
+        keys = [F.struct(F.lit(c).alias("key_column"), F.col(c).cast("string").alias("value")) for c, _ in checks]
+        held = tables[child].select(F.inline(F.array(*keys))).where("value is not null")
+        held = held.groupBy("key_column", "value").agg(F.count(F.lit(1)).alias("n"))
+        known = _union([tables[p].select(F.lit(c).alias("key_column"), F.col(c).cast("string").alias("value")) for c, p in checks])
+        orphans = held.join(known, ["key_column", "value"], "left_anti")
+        counts = [F.coalesce(F.sum(F.when(F.col("key_column") == c, F.col("n"))), F.lit(0)).alias(c) for c, _ in checks]
+        summary = orphans.agg(*counts)
         parents = F.create_map(*[F.lit(x) for column, parent in checks for x in (column, parent)])
         per_child.append(
             summary.unpivot([], [c for c, _ in checks], "key_column", "orphan_rows").select(

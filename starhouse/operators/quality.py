@@ -3,11 +3,12 @@ estimate of elite reviewers per business."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
-from starhouse.functions import lenient_flag, letters_only, unquote_wifi
-from starhouse.operators.dimensions import MAX_TEXT_CHARS, SURVIVOR_ORDER, elite_first_year, nulls_last_key
+from starhouse.functions import lenient_flag, unquote_wifi
+from starhouse.operators.dimensions import MAX_TEXT_CHARS, elite_first_year, nulls_last_key
 from starhouse.operators.skew import repeat_rows
 from starhouse.sources.schemas import PARSED_ATTRIBUTES, WIFI
 
@@ -18,46 +19,35 @@ def review_rejections(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
     """Every source review row left out of the review table, with the first reason that
     applies: not_elite, null_text, too_long, duplicate_id.
 
-    One scan: rows are grouped by (review_id, user_id, business_id, reason) with their
-    count and smallest survivor key (partial aggregation first, so a review_id repeated
-    millions of times is reduced map-side). The survivor of a review_id is the smallest
-    key over its passing groups; every passing row except one copy of the survivor is a
-    duplicate. The output copies are generated by :func:`repeat_rows`, which spreads a
-    large count over many tasks."""
-    authors = elite_first_year(elite_years).withColumn("_elite", F.lit(True))
-    rows = reviews.join(authors, "user_id", "left")
+    The first three come straight from the scan. Passing rows are counted per (review_id,
+    user_id, business_id). These columns lead the survivor order, so they say which of a
+    review_id's rows survives, without its text; every other passing row is a duplicate. The
+    survivor is joined on all three, which spreads a much repeated review_id, and its copies are
+    generated by :func:`repeat_rows`, which spreads a large count over many tasks."""
+    authors = elite_first_year(elite_years).select("user_id", F.lit(True).alias("_elite"))
     reason = (
         F.when(F.col("_elite").isNull(), F.lit("not_elite"))
         .when(F.col("text").isNull(), F.lit("null_text"))
         .when(F.length("text") >= MAX_TEXT_CHARS, F.lit("too_long"))
     )
-    cleaned = rows.select(
-        "review_id",
-        "user_id",
-        "year",
-        "business_id",
-        "stars",
-        "useful",
-        letters_only(F.col("text")).alias("text"),
-        F.to_date("date").alias("date"),
-        reason.alias("reason"),
+    ids = ["review_id", "user_id", "business_id"]
+    rows = reviews.join(authors, "user_id", "left").select(*ids, reason.alias("reason"))
+    groups = rows.where("reason is null").groupBy(*ids).agg(F.count(F.lit(1)).alias("n"))
+    best = groups.groupBy("review_id").agg(F.min(nulls_last_key("user_id", "business_id")).alias("best"))
+    survivors = best.select(
+        F.col("review_id").alias("s_review"), F.col("best.user_id").alias("s_user"), F.col("best.business_id").alias("s_business")
     )
-    key = F.when(F.col("reason").isNull(), nulls_last_key(*SURVIVOR_ORDER))
-    groups = cleaned.groupBy("review_id", "user_id", "business_id", "reason").agg(
-        F.count(F.lit(1)).alias("n"), F.min(key).alias("group_min")
+    same = (
+        F.col("review_id").eqNullSafe(F.col("s_review"))
+        & (F.col("user_id") == F.col("s_user"))
+        & F.col("business_id").eqNullSafe(F.col("s_business"))
     )
-    # The survivor is the smallest key of the review_id's passing groups; the window runs
-    # over one row per distinct (user, business, reason), not over the repeated rows.
-    best = F.min("group_min").over(Window.partitionBy("review_id"))
-    survivor_here = F.col("reason").isNull() & (F.col("group_min") == best)
-    out = groups.select(
-        "review_id",
-        "user_id",
-        "business_id",
-        F.coalesce(F.col("reason"), F.lit("duplicate_id")).alias("reason"),
-        (F.col("n") - F.when(survivor_here, F.lit(1)).otherwise(F.lit(0))).alias("copies"),
+    duplicates = groups.join(survivors, same, "left").select(
+        *ids,
+        F.lit("duplicate_id").alias("reason"),
+        (F.col("n") - F.when(F.col("s_user").isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("copies"),
     )
-    return repeat_rows(out, "copies")
+    return rows.where("reason is not null").unionByName(repeat_rows(duplicates, "copies"))
 
 
 def business_attribute_profile(businesses: DataFrame) -> DataFrame:
@@ -73,6 +63,20 @@ def business_attribute_profile(businesses: DataFrame) -> DataFrame:
     return stacked.groupBy("attribute", "raw_value", "parsed").agg(F.count(F.lit(1)).alias("businesses"))
 
 
+def column_totals(table: DataFrame) -> DataFrame:
+    """Control totals, one row per column: rows of the table, filled values and, for a numeric
+    column with values, their sum. One aggregation over the table."""
+    totals = []
+    for field in table.schema.fields:
+        c = F.col(f"`{field.name}`")
+        # Whole numbers are summed as decimals: a few hashed ids already exceed a bigint.
+        value = c.cast("decimal(20,0)") if isinstance(field.dataType, IntegralType) else c
+        total = F.sum(value) if isinstance(field.dataType, NumericType) else F.lit(None)
+        totals.append(F.struct(F.lit(field.name).alias("column_name"), F.count(c).alias("filled"), total.cast("double").alias("total")))
+    rows = table.agg(F.count(F.lit(1)).alias("row_count"), F.array(*totals).alias("columns"))
+    return rows.select("row_count", F.inline("columns")).select("column_name", "row_count", "filled", "total")
+
+
 # Size of the HLL sketches (2^16 registers when dense): relative standard error about 0.4%,
 # so the 5% bound is more than ten standard errors. Small sets stay exact coupon lists.
 ELITE_COUNT_LG_K = 16

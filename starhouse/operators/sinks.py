@@ -102,6 +102,14 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def name_table(stored: DataFrame, name: str) -> None:
+    """Make stored rows readable as ``name`` in the session's catalog. The view is switched to
+    them in one step, so readers by name see the old contents or the new ones, never both."""
+    spark = stored.sparkSession
+    folder = stored.inputFiles()[0].rsplit("/", 1)[0]
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{folder}`")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest committed contents of table ``name`` under ``root``."""
     version = _latest(spark, f"{root.rstrip('/')}/commits/{name}")

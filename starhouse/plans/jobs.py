@@ -16,14 +16,19 @@ from starhouse.functions.keys import surrogate_key_value
 from starhouse.operators import dimensions as dims
 from starhouse.operators import integrity, quality
 from starhouse.operators.facts import fact_tendency as build_fact
-from starhouse.operators.sinks import conform_types, replace_table
+from starhouse.operators.sinks import conform_types, latest_load, replace_table
 from starhouse.plans import insights, load, reports
-from starhouse.plans.report_sql import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
+from starhouse.plans.dashboard import Selection, refresh_dashboard
 from starhouse.plans.storage import job_dir
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.files import RawInputs, load_sources, read_parquet, source_path
 from starhouse.sources.schemas import CATEGORY_PARENTS
 
+# The example values of the reports that take one.
+DEFAULT_STATE = "PA"
+DEFAULT_BUSINESS_NAME = "Quickbite Burgers"
+DEFAULT_CATEGORY = "Pizza"
+
 
 def _sources(spark: SparkSession, source_dir: str) -> RawInputs:
     return load_sources(spark, source_dir)
@@ -122,12 +127,36 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.row_counts
 
 
+def _stored_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The newest warehouse stored from these sources; loads it if there is none yet."""
+    root = job_dir(spark, "warehouse", source_dir)
+    if latest_load(spark, root) is None:
+        return load.load_warehouse(_sources(spark, source_dir), root).warehouse
+    return load.read_warehouse(spark, root)
+
+
 def declare_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the warehouse, then check its 17 declared keys and store the lookup tables
+    """Check the 17 declared keys of the stored warehouse and store the lookup tables
     clustered on their keys."""
-    root = job_dir(spark, "warehouse", source_dir)
-    stored = load.load_warehouse(_sources(spark, source_dir), root).warehouse
-    return load.declare_warehouse_keys(stored, root)
+    return load.declare_warehouse_keys(_stored_warehouse(spark, source_dir), job_dir(spark, "warehouse", source_dir))
+
+
+def warehouse_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the stored warehouse in the column types of a relational target."""
+    return load.export_warehouse(_stored_warehouse(spark, source_dir), job_dir(spark, "export", source_dir))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    state: str = "AZ",
+    category: str = "Food",
+    business_name: str = "Metro Mart",
+) -> DataFrame:
+    """Run all dashboard reports on the stored warehouse, keep their rows and return control totals."""
+    wh = _stored_warehouse(spark, source_dir)
+    load.name_warehouse(wh)
+    return refresh_dashboard(wh, job_dir(spark, "dashboard", source_dir), Selection(state, category, business_name))
 
 
 def clustered_lookup(spark: SparkSession, source_dir: str) -> DataFrame:

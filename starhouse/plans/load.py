@@ -11,18 +11,23 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.operators import dimensions as dims
 from starhouse.operators.facts import fact_tendency
 from starhouse.operators.integrity import key_violations
+from starhouse.operators.quality import column_totals
 from starhouse.operators.sinks import (
     commit_load,
     conform_types,
     jdbc_column_types,
     latest_load,
+    name_table,
     new_version,
+    replace_table,
     table_path,
     write_clustered,
     write_versioned,
@@ -81,6 +86,12 @@ def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_tables({n: spark.read.parquet(table_path(root, n, version)) for n in WAREHOUSE_TABLES})
 
 
+def name_warehouse(wh: Warehouse) -> None:
+    """Make the nine stored tables readable by their names in the session's catalog."""
+    for name, table in wh.tables().items():
+        name_table(table, name)
+
+
 # Lookup layouts: (table, clustering keys, other key columns with bloom filters).
 CLUSTERED_LAYOUTS = (
     ("business_category", ("business_id", "category_id"), ("category_id",)),
@@ -112,6 +123,64 @@ def declare_warehouse_keys(wh: Warehouse, root: str) -> DataFrame:
     return key_violations(wh.tables())
 
 
+# Names of the column types in a relational target.
+STORAGE_TYPES = {
+    "boolean": "NUMBER(1)",
+    "int": "NUMBER(10)",
+    "bigint": "NUMBER(19)",
+    "double": "NUMBER(19, 4)",
+    "string": "VARCHAR2(4000)",
+    "date": "DATE",
+}
+SURROGATE_KEYS = ("category_id", "service_id", "accessibility_id", "restaurant_id")
+
+
+def export_warehouse(wh: Warehouse, root: str) -> DataFrame:
+    """Replace the nine exported tables under ``root``, each conformed to its storage types, and
+    report every column: its type, the table's rows, filled values and the sum of its numbers.
+
+    Surrogate keys have no meaningful sum and get none. A string over 4000 characters fails the
+    export; a table whose export failed keeps its previous contents."""
+    reports = []
+    for name in WAREHOUSE_TABLES:
+        kinds = {f.name: STORAGE_TYPES[f.dataType.simpleString()] for f in wh[name].schema.fields}
+        types = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+        exported = replace_table(conform_types(wh[name]), root, name)
+        reports.append(
+            column_totals(exported).select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                types[F.col("column_name")].alias("storage_type"),
+                "row_count",
+                "filled",
+                F.when(~F.col("column_name").isin(*SURROGATE_KEYS), F.col("total")).alias("total"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+def business_profile(wh: Warehouse) -> DataFrame:
+    """Per business, what the stored tables say of it: opening at weekends, services and measures,
+    looked up through the fact's keys."""
+    service = wh.service.select("service_id", "Wifi")
+    accessibility = wh.accessibility.select("accessibility_id", "WheelchairAccessible")
+    restaurant = wh.restaurant.select("restaurant_id", "RestaurantsDelivery")
+    fact = wh.tendency.select(
+        "business_id", "service_id", "accessibility_id", "restaurant_id", "category_count", "average_stars", "elite_count"
+    )
+    return (
+        wh.business.select("business_id", "name", "Saturday", "Sunday")
+        .join(fact, "business_id", "left")
+        .join(service, "service_id", "left")
+        .join(accessibility, "accessibility_id", "left")
+        .join(restaurant, "restaurant_id", "left")
+        .select(
+            "business_id", "name", "Saturday", "Sunday", "Wifi", "WheelchairAccessible", "RestaurantsDelivery",
+            "category_count", "average_stars", "elite_count",
+        )
+    )
+
+
 def export_warehouse_jdbc(wh: Warehouse, url: str, properties: dict[str, str]) -> None:
     """Write the nine tables to a relational database, each conformed to its storage
     types first (flags 0/1, decimals with 4 places, strings of at most 4000 characters;

@@ -24,6 +24,13 @@ def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
+def parse_json(spark: SparkSession, path: str, schema, folder: str) -> DataFrame:
+    """JSON lines as Parquet in the new ``folder``, read back: a table that several others are
+    built from is then parsed once, and they read only the columns they need."""
+    read_json(spark, path, schema).write.mode("errorifexists").parquet(folder)
+    return read_parquet(spark, folder, schema)
+
+
 def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of raw input ``name`` in a folder holding one ``<name>.<fmt>`` per input."""
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"

@@ -38,7 +38,7 @@ def scratch():
 
 def duck(source_dir: str):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (t for t in RAW_TABLES if os.path.exists(f"{source_dir}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{source_dir}/{t}.parquet'")
     return con
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators import warehouse_sql as W
+from starhouse.plans import insight_sql as I
 from starhouse.plans import jobs
 from starhouse.plans import report_sql as R
 from starhouse.sources.schemas import BUSINESSES, CHECKINS, ELITE_YEARS, REVIEWERS, REVIEWS
@@ -62,6 +63,8 @@ def skewed_dir(spark, tmp_path_factory):
         (jobs.fact_tendency, W.FACT_TENDENCY),
         (jobs.fact_tendency_unweighted, W.FACT_TENDENCY_UNWEIGHTED),
         (jobs.review_rejections, W.REVIEW_REJECTIONS),
+        (jobs.audit_foreign_keys, W.AUDIT_FOREIGN_KEYS),
+        (jobs.business_ranking, I.BUSINESS_RANKING),
         (jobs.elite_rating_by_state, R.ELITE_RATING_BY_STATE),
         (jobs.business_review_summary, R.BUSINESS_REVIEW_SUMMARY),
         (jobs.monthly_rating_all, R.MONTHLY_RATING_ALL),
