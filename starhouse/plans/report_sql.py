@@ -12,6 +12,7 @@ Parameterised reports are templates with ``{state}``, ``{business_name}`` or
 from __future__ import annotations
 
 from starhouse.operators.warehouse_sql import TRIMMED_WAREHOUSE_CTES, WAREHOUSE_CTES
+from starhouse.plans.jobs import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
 from starhouse.sources.schemas import RESTAURANT_FLAGS
 
 
@@ -310,11 +311,6 @@ FULL JOIN (
   GROUP BY 1, 2, 3) r
 ON v.business_id = r.business_id AND v.year = r.year AND v.month = r.month""")
 
-# Parameters used by the runnable jobs.
-DEFAULT_STATE = "PA"
-DEFAULT_BUSINESS_NAME = "Quickbite Burgers"
-DEFAULT_CATEGORY = "Pizza"
-
 CATEGORY_RATING_POINTS = bind(_CATEGORY_RATING_POINTS, category=DEFAULT_CATEGORY)
 STATE_BUSINESS_COUNT = bind(_STATE_BUSINESS_COUNT, state=DEFAULT_STATE)
 STATE_AVG_REVIEW_COUNT = bind(_STATE_AVG_REVIEW_COUNT, state=DEFAULT_STATE)
