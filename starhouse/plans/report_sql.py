@@ -270,7 +270,7 @@ SELECT c.business_id, cast(extract(year FROM ts) AS INTEGER) AS year, cast(extra
        count(*) AS checkins
 FROM (SELECT business_id, try_strptime(trim(unnest(string_split(date, ','))), '%Y-%m-%d %H:%M:%S') AS ts
       FROM checkins) c
-WHERE ts IS NOT NULL AND c.business_id IS NOT NULL
+WHERE c.business_id IS NOT NULL
   AND c.business_id IN (SELECT business_id FROM businesses)
 GROUP BY 1, 2, 3
 """
@@ -301,7 +301,7 @@ FROM (
          cast(extract(month FROM ts) AS INTEGER) AS month, count(*) AS checkins
   FROM (SELECT business_id, try_strptime(trim(unnest(string_split(date, ','))), '%Y-%m-%d %H:%M:%S') AS ts
         FROM checkins) c
-  WHERE ts IS NOT NULL AND c.business_id IN (SELECT business_id FROM business)
+  WHERE c.business_id IN (SELECT business_id FROM business)
   GROUP BY 1, 2, 3) v
 FULL JOIN (
   SELECT r.business_id, cast(extract(year FROM r.date) AS INTEGER) AS year,

@@ -402,12 +402,12 @@ def checkin_activity(checkins: DataFrame, business: DataFrame) -> DataFrame:
     Each check-in record holds its times as one ``YYYY-MM-DD HH:MM:SS`` list joined by
     ", "; the list is exploded and counted per (business, year, month) with a map-side
     partial aggregation, so a business with a very long list is reduced before the
-    shuffle. Times that do not parse are left out."""
+    shuffle. Times that do not parse are counted in a row without year and month."""
     times = checkins.select(
         "business_id", F.explode(F.split(F.col("date"), ",")).alias("t")
     ).select("business_id", F.try_to_timestamp(F.trim(F.col("t")), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"))
     per_month = (
-        times.where(F.col("ts").isNotNull() & F.col("business_id").isNotNull())
+        times.where(F.col("business_id").isNotNull())
         .groupBy("business_id", F.year("ts").alias("year"), F.month("ts").alias("month"))
         .agg(F.count(F.lit(1)).alias("checkins"))
     )

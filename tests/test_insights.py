@@ -3,6 +3,7 @@
 from datetime import date
 
 from starhouse.plans import insights
+from starhouse.plans.reports import checkin_activity
 
 
 def test_lag_of_visits_to_the_next_review(spark):
@@ -34,3 +35,10 @@ def test_words_count_once_a_review(spark):
     reviews = spark.createDataFrame([("Great great  caf ", 5), ("great", None), ("  ", 1), ("GREAT", 2)], "text string, stars int")
     got = {tuple(r) for r in insights.review_word_ratings(reviews).collect()}
     assert got == {("great", 3, 3.5), ("caf", 1, 5.0)}
+
+
+def test_unreadable_check_ins_are_counted_without_a_month(spark):
+    checkins = spark.createDataFrame([("a", "2020-01-01 08:00:00, soon, 2020-02-30 08:00:00")], "business_id string, date string")
+    businesses = spark.createDataFrame([("a",)], "business_id string")
+    got = {tuple(r) for r in checkin_activity(checkins, businesses).collect()}
+    assert got == {("a", 2020, 1, 1), ("a", None, None, 2)}
