@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import connected_components
-from starhouse.llm.frames import stored
+from starhouse.llm.frames import stored, with_results
 from starhouse.llm.words import in_slices, mix, span_hashes, split_words
 
 TOKENS = 48
@@ -192,15 +192,8 @@ def _compare(similarity: float):
     return run
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 5, similarity: float = 0.8, trees: int = 16, node_sets: int = 4000, node_load: int = 1 << 22
-) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text, any others).
-
-    component_id is the least doc_id of the group, kept says that it is the row's own. A text
-    with fewer than `shingle` words is one run. One without words, or null, has n_shingles 0
-    and is a group of its own. Rows with equal texts are in one group; rows that repeat a
-    doc_id are judged by their texts. A null doc_id never names a group that has another."""
+def _grouped(docs: DataFrame, shingle: int = 5, similarity: float = 0.8, trees: int = 16, node_sets: int = 4000, node_load: int = 1 << 22) -> DataFrame:
+    """(doc_id, n_shingles, set_id, component_id, kept_set) by row; kept_set is the set that stands for the group."""
     docs = docs.select("doc_id", "text")
     described = stored(docs.mapInArrow(_describe(shingle, trees), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, tokens array<int>, nodes array<long>"))
     nodes = _small_nodes(described, node_sets, node_load).groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
@@ -212,15 +205,45 @@ def near_duplicate_groups(
     links = members.repartition("node").sortWithinPartitions("node").mapInArrow(_compare(similarity), "a long, b long")
     roots = connected_components(links).withColumnRenamed("id", "set_id")
     rooted = speaker.filter("set_id is not null").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    least = rooted.groupBy("root").agg(F.min("speaker").alias("component_id"))
-    groups = rooted.join(least, "root").select("set_id", "component_id")
+    least = rooted.groupBy("root").agg(F.min(F.struct(F.col("speaker").isNull().alias("unnamed"), "speaker", "set_id")).alias("least"))
+    groups = rooted.join(least, "root").select("set_id", F.col("least.speaker").alias("component_id"), F.col("least.set_id").alias("kept_set"))
     found = described.join(groups, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    found = found.select("doc_id", "n_shingles", component.alias("component_id"))
+    return found.select("doc_id", "n_shingles", "set_id", component.alias("component_id"), "kept_set")
+
+
+def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text, any others).
+
+    component_id is the least doc_id of the group, kept says that it is the row's own. A text
+    with fewer than `shingle` words is one run. One without words, or null, has n_shingles 0
+    and is a group of its own. Rows with equal texts are in one group; rows that repeat a
+    doc_id are judged by their texts. A null doc_id never names a group that has another."""
+    found = _grouped(docs, **options).select("doc_id", "n_shingles", "component_id")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that stand for their group of near-duplicates; options as above."""
-    kept = near_duplicate_groups(docs, **options).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept["_kept"]), "left_semi")
+def _with_set_ids(docs: DataFrame, shingle: int) -> DataFrame:
+    """`docs` with the id of each text's set as _set; null for a text without words."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
+        for batch in in_slices(batches):
+            values, first = shingle_sets(batch.column("text"), shingle)
+            yield batch, {"_set": pa.array(_set_ids(values, first), mask=np.diff(first) == 0)}
+
+    return with_results(docs, "_set long", work)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, **options) -> DataFrame:
+    """One row of `docs` for each group of near-duplicates; options as above.
+
+    Of rows that repeat the kept doc_id and its text, one stays. Rows without words are told
+    apart by their doc_id alone."""
+    found = stored(_grouped(docs, shingle=shingle, **options))
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("set_id").eqNullSafe(F.col("kept_set")))
+    kept = kept.select(F.col("doc_id").alias("_kept"), F.col("set_id").alias("_kept_set")).distinct()
+    same = docs.doc_id.eqNullSafe(kept["_kept"])
+    if found.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs.join(kept, same, "left_semi")
+    single = _with_set_ids(docs, shingle).dropDuplicates(["doc_id", "_set"])
+    return single.join(kept, single.doc_id.eqNullSafe(kept["_kept"]) & single["_set"].eqNullSafe(kept["_kept_set"]), "left_semi").drop("_set")
