@@ -4,8 +4,8 @@ Every piece of text has a path of tags from the root. Content comes in long piec
 punctuation under few paths, menus and notices in short ones. For each path the mean length
 and the mean punctuation of its pieces are fused into a score; scores are smoothed over
 neighbouring pieces, so that a short paragraph between long ones counts as content, and a
-threshold selects the content pieces. The innermost section that holds nearly all of them
-is the article, and its whole text is kept. What pages mark as something else (menus,
+threshold selects the content pieces, and the headings right before them belong to them. The
+innermost section that holds all of these is the article, and its whole text is kept. What pages mark as something else (menus,
 footers, forms, adverts, comments and the like) never takes part.
 """
 
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +25,7 @@ from starhouse.llm.words import in_slices
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_HEADING = re.compile(r"/h[1-6](?:/|$)")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟،]")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -97,7 +97,7 @@ def _pieces(page: str) -> list[tuple[str, tuple[int, ...], str, bool]]:
 
 
 def _content(pieces: list[tuple[str, tuple[int, ...], str, bool]]) -> list[tuple[str, tuple[int, ...], str, bool]]:
-    """The pieces of the section that holds nearly all text on content paths."""
+    """The pieces of the smallest section that holds all text on content paths and its headings."""
     sizes = np.array([len(" ".join(p[2].split())) for p in pieces], float)
     if not sizes.any():
         return []
@@ -107,13 +107,14 @@ def _content(pieces: list[tuple[str, tuple[int, ...], str, bool]]) -> list[tuple
     fused = np.log1p(np.bincount(path, sizes) / nodes) * (1 + np.log1p(np.bincount(path, marks) / nodes))
     kernel = np.exp(-np.arange(-2, 3) ** 2 / 2)
     scores = np.convolve(np.pad(fused[path], 2, "edge"), kernel / kernel.sum(), "valid")
-    chosen = np.where(scores >= min(scores.max(), scores.mean()), sizes, 0)
-    held: dict[int, float] = defaultdict(float)
-    for size, piece in zip(chosen, pieces):
+    least, shared, follows = min(scores.max(), scores.mean()), None, False
+    for score, size, (path_of, sections, _, _) in zip(scores[::-1], sizes[::-1], pieces[::-1]):
         if size:
-            for element in piece[1]:
-                held[element] += size
-    article = max(e for e, size in held.items() if size >= 0.9 * chosen.sum())
+            inside = shared is not None and max(shared) in sections
+            follows = score >= least or inside or follows and bool(_HEADING.search(path_of))
+            if follows:
+                shared = set(sections) if shared is None else shared.intersection(sections)
+    article = max(shared)
     return [p for p in pieces if article in p[1]]
 
 
