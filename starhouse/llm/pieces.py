@@ -1,11 +1,10 @@
-"""Encode texts into the pieces of a SentencePiece vocabulary with the highest total score, and back.
-
-Ordinary texts are cut where a space begins a word, which no piece reaches across, and each
-distinct part is solved once. A giant text is cut into chunks anywhere. A piece may stick out
-of a chunk by up to its length, so a chunk is summed up by a matrix: the best score from each
-number of characters already taken at its start to each number taken from the next chunk. In
-the max-plus algebra these matrices multiply associatively; a parallel scan over them gives
-the state at every border, and each chunk is then traced back on its own.
+"""Encode texts into the ids that the SentencePiece library gives for a merge vocabulary, and back.
+
+Merging joins two neighbouring pieces only into another piece of the vocabulary. So where no
+piece holds two characters side by side, no merge crosses from one to the other, and a text
+cut there gets the same ids as in one go. Every beginning of a word is such a place: texts are
+cut into words, and each distinct word is encoded once. Giant texts are first cut into chunks
+at such places, which different tasks encode.
 """
 
 from __future__ import annotations
@@ -20,95 +19,49 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
-from starhouse.llm.frames import stored
+from starhouse.llm.frames import with_results
 from starhouse.llm.words import Words, in_slices, text_bytes
 
 SPACE = "▁"
-NEVER = -1e300
-UNKNOWN = -1e12
-TOGETHER = 64
-MOST_CACHED = 1_000_000
+MOST_CACHED = 250_000
 
 
 class Vocabulary:
-    """Pieces with scores, a trie over them, and the ids of single bytes for all other characters."""
+    """The model of a file, the bytes of each id, and which characters stand side by side in pieces."""
 
     def __init__(self, path: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        every = range(model.get_piece_size())
-        self.bytes_of = [b""] * len(every)
-        self.byte_ids = {}
-        self.pieces: dict[str, tuple[float, int]] = {}
-        for i in every:
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
-                self.byte_ids[int(piece[1:-1], 16)] = i
-                self.bytes_of[i] = bytes([int(piece[1:-1], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.pieces[piece] = (model.get_score(i), i)
-                self.bytes_of[i] = piece.replace(SPACE, " ").encode()
-        if len(self.byte_ids) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.pieces):
-            raise ValueError("the vocabulary needs an id for every byte, and no piece may have a space after other characters")
-        self.longest = max(map(len, self.pieces))
-        self.known: dict[int, np.ndarray] = {}
-        nodes, scores = {"": 0}, [NEVER]
-        for piece in sorted(self.pieces):
-            for end in range(1, len(piece) + 1):
-                if piece[:end] not in nodes:
-                    nodes[piece[:end]] = len(scores)
-                    scores.append(self.pieces.get(piece[:end], (NEVER,))[0])
-        self.beginnings = {piece: scores[node] for piece, node in nodes.items()}
-        steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), n) for p, n in nodes.items() if p)
-        self.steps, self.next = np.array(steps).T
-        self.scores = np.array(scores)
-
-    def ids(self, text: str, lengths: list[int]) -> list[int]:
-        """The ids of `text` cut into pieces of these lengths."""
-        found, at = [], 0
-        for length in lengths:
-            piece = text[at : (at := at + length)]
-            found += [self.pieces[piece][1]] if piece in self.pieces else [self.byte_ids[b] for b in piece.encode()]
-        return found
-
-    def encode_part(self, text: str) -> np.ndarray:
-        """The ids of a short text, found by extending the best way to each of its places by every piece."""
-        text, end_of_text = text.replace(" ", SPACE), len(text)
-        best, back = [0.0] + [2 * NEVER] * end_of_text, [0] * (end_of_text + 1)
-        for start in range(end_of_text):
-            so_far = best[start]
-            for end in range(start + 1, end_of_text + 1):
-                if (score := self.beginnings.get(text[start:end])) is None:
-                    break
-                if so_far + score > best[end]:
-                    best[end], back[end] = so_far + score, end - start
-            if so_far + UNKNOWN > best[start + 1]:
-                best[start + 1], back[start + 1] = so_far + UNKNOWN, 1
-        lengths, at = [], end_of_text
-        while at:
-            lengths.append(back[at])
-            at -= back[at]
-        return np.array(self.ids(text, lengths[::-1]), np.int32)
-
-    def ending(self, chunks: list[str], size: int) -> np.ndarray:
-        """[end, length, chunk]: score of the piece of this length (longest first) that ends there and starts before `size`."""
-        wide = size + self.longest
-        codes = np.full((len(chunks), wide), (1 << 21) - 1, np.int64)
-        for row, chunk in zip(codes, chunks):
-            row[: len(chunk)] = np.frombuffer(chunk.encode("utf-32-le"), np.uint32)
-        found = np.full((wide + 1, self.longest, len(chunks)), NEVER)
-        row, start = np.nonzero(codes[:, :size] < (1 << 21) - 1)
-        found[start + 1, self.longest - 1, row] = UNKNOWN
-        node = np.zeros(len(row), np.int64)
-        for length in range(1, self.longest + 1):
-            key = node << 21 | codes[row, start + length - 1]
-            at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-            alive = self.steps[at] == key
-            row, start, node = row[alive], start[alive], self.next[at[alive]]
-            whole = self.scores[node] > NEVER
-            found[start[whole] + length, self.longest - length, row[whole]] = self.scores[node[whole]]
-        return found
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.bytes_of, self.joined, single = [], set(), 0
+        for i in range(self.model.get_piece_size()):
+            piece = self.model.id_to_piece(i)
+            if self.model.is_byte(i):
+                self.bytes_of.append(bytes([int(piece[1:-1], 16)]))
+                single += 1
+            elif self.model.is_control(i) or self.model.is_unknown(i):
+                self.bytes_of.append(b"")
+            else:
+                piece = piece.replace(SPACE, " ")
+                self.bytes_of.append(piece.encode())
+                self.joined.update(map("".join, zip(piece, piece[1:])))
+        if single < 256 or any(pair[1] == " " != pair[0] or "\n" in pair for pair in self.joined):
+            raise ValueError("the vocabulary needs an id for every byte, and no piece may have a space after other characters or join a line end")
+        self.before = len(self.model.encode("\n"))
+        self.known: dict[int, bytes] = {}
+
+    def encode(self, parts: list[str]) -> list[list[int]]:
+        """The ids of parts of texts. A line end, which joins nothing, keeps off the space that the model puts first."""
+        return [ids[self.before :] for ids in self.model.encode(["\n" + p for p in parts], num_threads=1)]
+
+    def chunks(self, text: str, size: int) -> Iterator[str]:
+        """`text` in chunks of `size` characters, or more up to the next place that no merge crosses."""
+        at = 0
+        while at < len(text):
+            end = at + size
+            while end < len(text) and text[end - 1 : end + 1] in self.joined:
+                end += 1
+            yield text[at:end]
+            at = end
 
 
 @lru_cache(maxsize=2)
@@ -117,64 +70,31 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def transfer_matrices(pieces: Vocabulary, chunks: list[str], size: int) -> np.ndarray:
-    """[chunk, taken at the start, taken after the end]: the best scores; chunks have some of what follows them."""
-    ending, wide = pieces.ending(chunks, size), pieces.longest
-    best = np.full((wide + size + wide, len(chunks), wide), NEVER)  # the first rows stand for ends before the chunk
-    for end in range(size + wide):
-        now = (best[end : end + wide] + ending[end][:, :, None]).max(0)
-        if end < wide:
-            now[:, end] = 0
-        best[wide + end] = now
-    ends = np.array([min(size, len(c)) for c in chunks])
-    return np.stack([best[wide + ends + taken, np.arange(len(chunks))] for taken in range(wide)], 2)
-
-
-def border_states(matrices: np.ndarray) -> np.ndarray:
-    """Characters of each chunk taken by the piece before it (one more for the end), by an associative scan."""
-    scan, step = matrices.copy(), 1
-    while step < len(scan):
-        left, right = scan[:-step], scan[step:]
-        product = np.full(left.shape, NEVER)
-        for middle in range(left.shape[1]):
-            np.maximum(product, left[:, :, middle, None] + right[:, None, middle], out=product)
-        scan = np.concatenate([scan[:step], product])
-        step *= 2
-    states = [0]
-    for k in range(len(matrices) - 1, 0, -1):
-        states.append(int((scan[k - 1, 0] + matrices[k, :, states[-1]]).argmax()))
-    return np.array([0, *states[::-1]])
-
-
-def trace_chunks(pieces: Vocabulary, chunks: list[str], size: int, starts: list[int], taken: list[int]) -> list[list[int]]:
-    """The ids of the pieces that start in each chunk, between the given border states."""
-    ending, wide, rows = pieces.ending(chunks, size), pieces.longest, np.arange(len(chunks))
-    best = np.full((wide + size + wide, len(chunks)), NEVER)
-    back = np.zeros((size + wide, len(chunks)), np.int64)
-    starts_at = np.array(starts)
-    for end in range(size + wide):
-        sums = best[end : end + wide] + ending[end]
-        last = sums.argmax(0)
-        best[wide + end] = np.where(starts_at == end, 0, np.where(starts_at < end, sums[last, rows], NEVER))
-        back[end] = wide - last
-    found = []
-    for row, chunk in enumerate(chunks):
-        at, lengths = min(size, len(chunk)) + taken[row], []
-        end = at
-        while at > starts[row]:
-            lengths.append(int(back[at, row]))
-            at -= lengths[-1]
-        found.append(pieces.ids(chunk[starts[row] : end], lengths[::-1]))
-    return found
-
-
-def _encode_ordinary(path: str):
+def _spaced(texts: pa.Array) -> pa.Array:
+    """Texts as the model sees them: with a space first, and its sign for a space as one."""
+    texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+    return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+
+
+def _cut(path: str, size: int):
+    """Chunks of giant texts, a few at a time."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            for row, text in enumerate(_spaced(batch.column("text"))):
+                for part, chunk in enumerate(vocabulary(path).chunks(text.as_py(), size)):
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([part], pa.int32()), pa.array([chunk])], ["doc_id", "part", "text"])
+
+    return run
+
+
+def _encode(path: str):
+    """The ids of texts that have their first space already."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
         pieces = vocabulary(path)
         for batch in in_slices(batches):
-            texts = batch.column("text").fill_null("")
-            spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-            data, at = text_bytes(spaced)
+            data, at = text_bytes(batch.column("text"))
             space = data == 0x20
             begins = space.copy()
             begins[1:] &= ~space[:-1]
@@ -185,93 +105,54 @@ def _encode_ordinary(path: str):
             keys, one, inverse = np.unique(parts.hashes(), return_index=True, return_inverse=True)
             if len(pieces.known) > MOST_CACHED:
                 pieces.known = {}
-            raw, ids = data.tobytes(), []
-            for key, a, b in zip(keys.tolist(), parts.starts[one].tolist(), parts.ends[one].tolist()):
-                if (own := pieces.known.get(key)) is None:
-                    own = pieces.known[key] = pieces.encode_part(raw[a:b].decode())
-                ids.append(own)
-            sizes = np.array([len(x) for x in ids], np.int64)
-            pool, begin, size = np.concatenate([np.zeros(0, np.int32), *ids]), np.cumsum(sizes) - sizes, sizes[inverse]
+            raw, keys = data.tobytes(), keys.tolist()
+            new = [i for i, key in enumerate(keys) if key not in pieces.known]
+            words = [raw[a:b].decode() for a, b in zip(parts.starts[one[new]].tolist(), parts.ends[one[new]].tolist())]
+            pieces.known.update((keys[i], np.array(x, np.int32).tobytes()) for i, x in zip(new, pieces.encode(words)))
+            ids = [pieces.known[key] for key in keys]
+            sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            pool, begin, size = np.frombuffer(b"".join(ids), np.int32), np.cumsum(sizes) - sizes, sizes[inverse]
             ends = np.concatenate([[0], np.cumsum(size)])
             flat = pool[np.arange(ends[-1]) + np.repeat(begin[inverse] - ends[:-1], size)]
-            lists = pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(flat, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.zeros(len(texts), np.int32)), lists], ["doc_id", "part", "ids"])
+            yield batch, {"ids": pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(flat, pa.int32()))}
 
     return run
 
 
-def _in_groups(work):
-    """Run `work` on up to TOGETHER rows at a time, given as a list of dicts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, TOGETHER):
-                yield work(batch.slice(low, TOGETHER).to_pylist())
-
-    return run
-
-
-def _encode_giants(docs: DataFrame, path: str, size: int) -> DataFrame:
-    """Chunk by chunk; `docs` has doc_id and text."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    ahead = vocabulary(path).longest
-    text = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    part = F.explode(F.sequence(F.lit(0), F.ceil(F.length("whole") / size).cast("int") - 1)).alias("part")
-    cut = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("whole")).select("row", "doc_id", "whole", part)
-    chunk = F.substring("whole", F.col("part") * size + 1, F.lit(size + ahead)).alias("chunk")
-    more = (F.col("part") + 1) * size < F.length("whole")
-    chunks = stored(cut.select("row", "doc_id", "part", chunk, more.alias("more")).repartition("row", "part"))
-
-    def sum_up(rows: list[dict]) -> pa.RecordBatch:
-        found = transfer_matrices(vocabulary(path), [r["chunk"] for r in rows], size)
-        columns = [pa.array([r[n] for r in rows], k) for n, k in (("row", pa.int64()), ("part", pa.int32()))]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([m.tobytes() for m in found], pa.binary())], ["row", "part", "matrix"])
-
-    def scan(table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
-        matrices = np.stack([np.frombuffer(m).reshape(ahead, ahead) for m in table["matrix"].to_pylist()])
-        states = border_states(matrices)
-        return pa.table({"row": table["row"], "part": table["part"], "start": pa.array(states[:-1], pa.int32()), "taken": pa.array(states[1:], pa.int32())})
-
-    def trace(rows: list[dict]) -> pa.RecordBatch:
-        ids = trace_chunks(vocabulary(path), [r["chunk"] for r in rows], size, [r["start"] for r in rows], [r["taken"] for r in rows])
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r["doc_id"] for r in rows], docs_kind), pa.array([r["part"] for r in rows], pa.int32()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "part", "ids"]
-        )
-
-    docs_kind = to_arrow_type(docs.schema["doc_id"].dataType)
-    matrices = chunks.select("row", "part", "chunk").mapInArrow(_in_groups(sum_up), "row long, part int, matrix binary")
-    states = matrices.groupBy("row").applyInArrow(scan, "row long, part int, start int, taken int")
-    return chunks.join(states, ["row", "part"]).mapInArrow(_in_groups(trace), f"doc_id {kind}, part int, ids array<int>")
-
-
 def encode_texts(docs: DataFrame, model: str, chunk: int = 4096, giant: int = 32_768) -> DataFrame:
     """(doc_id, part, ids): the ids of each text of `docs` (doc_id, text, any others).
 
-    A text of more than `giant` characters comes in parts of about `chunk` characters, from 0
-    on; any other is part 0. A null or empty text has no ids. Characters that are no piece
-    become their bytes. Of segmentations with equal scores one is taken. Repeated rows are
+    They are those of the library's own encoder. A text of more than `giant` characters comes
+    in parts of `chunk` characters or somewhat more, from 0 on; any other is part 0. A null or
+    empty text has no ids. Characters that are no piece become their bytes. Repeated rows are
     encoded each. `model` is the path of a model file that exists on every executor."""
     docs = docs.select("doc_id", "text")
     is_giant = F.coalesce(F.length("text") > giant, F.lit(False))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    ordinary = docs.filter(~is_giant).mapInArrow(_encode_ordinary(model), f"doc_id {kind}, part int, ids array<int>")
-    return ordinary.union(_encode_giants(docs.filter(is_giant), model, chunk))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part int, text string"
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.zeros(batch.num_rows, np.int32)), _spaced(batch.column("text"))], ["doc_id", "part", "text"])
+
+    chunks = docs.filter(is_giant).mapInArrow(_cut(model, chunk), schema).repartition("doc_id", "part")
+    encoded = [with_results(x, "ids array<int>", _encode(model), drop=("text",)) for x in (docs.filter(~is_giant).mapInArrow(whole, schema), chunks)]
+    return encoded[0].union(encoded[1])
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
-    """(doc_id, part, n_tokens, text_crc32, text) of encoded parts; a text is its parts in order, joined."""
+    """Add n_tokens, text_crc32 and text to encoded parts (part, ids, any others); a text is its parts in order, joined."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict]]:
         table = vocabulary(model).bytes_of
         for batch in batches:
             found = []
             for part, ids in zip(batch.column("part").to_pylist(), batch.column("ids")):
                 own = b"".join(map(table.__getitem__, ids.values.to_numpy() if ids.is_valid else ()))
                 found.append(own[1:] if part == 0 else own)  # the space that encoding puts first
-            columns = [batch.column("doc_id"), batch.column("part"), pc.list_value_length(batch.column("ids")).cast(pa.int64())]
-            crc = pa.array([zlib.crc32(x) for x in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([*columns, crc, pa.array([x.decode() for x in found], pa.string())], ["doc_id", "part", "n_tokens", "text_crc32", "text"])
+            yield batch, {
+                "n_tokens": pc.list_value_length(batch.column("ids")).cast(pa.int64()),
+                "text_crc32": pa.array([zlib.crc32(x) for x in found], pa.int64()),
+                "text": pa.array([x.decode() for x in found], pa.string()),
+            }
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "part", "ids").mapInArrow(run, f"doc_id {kind}, part int, n_tokens long, text_crc32 long, text string")
+    return with_results(encoded, "n_tokens long, text_crc32 long, text string", work)

@@ -11,7 +11,7 @@ from starhouse.llm.main_text import extract_main_text
 from starhouse.llm.near_duplicates import near_duplicate_groups
 from starhouse.llm.nearest import nearest_by_inner_product
 from starhouse.llm.packing import pack_pieces, token_pieces
-from starhouse.llm.pieces import encode_texts
+from starhouse.llm.pieces import decode_texts, encode_texts
 from starhouse.llm.quality_model import fit_quality, score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
 from starhouse.llm.substrings import remove_repeated_passages
@@ -95,5 +95,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids of all documents by best total score, part by part."""
-    return encode_texts(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """The ids of all documents, part by part, with their number and the checksum of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return decode_texts(encode_texts(read_table(spark, folder, "documents"), model), model).drop("text")
