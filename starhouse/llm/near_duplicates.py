@@ -7,8 +7,10 @@ the full sets. Groups are the connected components of the links.
 Each of several independent trees branches the texts recursively: a node picks one of the
 minwise tokens at random and sends each text to the child named by its token. Two texts of
 similarity s stay together over two levels with probability s**2, so 16 trees miss a pair at
-0.8 less than once in ten million, if tokens were unlimited. Nodes that are still large branch
-on, each into several children; nodes of bounded size are compared exhaustively by one task.
+0.8 less than once in ten million, if tokens were unlimited. Nodes of bounded size are compared
+exhaustively by one task. Larger ones are compared in blocks, each together with the same few
+representatives. Where that links most of a node into one group, only the rest is held against
+the group and goes on; any other large node branches on, into several children.
 
 Texts with equal sets are one member of the trees, however many there are, and nodes with
 the same members are compared once.
@@ -16,13 +18,14 @@ the same members are compared once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import connected_components
@@ -33,6 +36,7 @@ TOKENS = 48
 LEVELS = 2
 CHILDREN = 4
 MOST_LEVELS = 10
+REPRESENTATIVES = 32
 _SALT = mix(np.arange(1, TOKENS + 1, dtype=np.uint64), 7)
 _ODD = mix(np.arange(1, TOKENS + 1, dtype=np.uint64), 8) | np.uint64(1)
 
@@ -96,36 +100,77 @@ def _node_sizes(members: DataFrame) -> DataFrame:
     return sizes.filter("n_sets > 1").groupBy("n_sets", "load", "r1", "r2").agg(F.min("node").alias("node"))
 
 
-def _small_nodes(described: DataFrame, node_sets: int, node_load: int) -> DataFrame:
-    """(node, set_id) with nodes of at most `node_sets` sets and `node_load` word runs."""
+def _blocks(n_sets: Column, load: Column, node_sets: int, node_load: int) -> Column:
+    """Into how many blocks so many sets and word runs go, if two blocks are to fit one task."""
+    return F.greatest(F.lit(1), F.ceil(2 * F.greatest(n_sets / node_sets, load / node_load))).cast("int")
+
+
+def _others(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+
+
+def _in_blocks(members: DataFrame, node_sets: int, node_load: int) -> DataFrame:
+    """(node, set_id): each member of large nodes in one block, and a few representatives in every block."""
+    blocks = _blocks(F.col("n_sets"), F.col("load"), node_sets, node_load)
+    one_in = F.ceil(F.greatest(F.col("n_sets") / REPRESENTATIVES, 4 * F.col("load") / node_load))
+    stands = F.pmod(F.xxhash64("node", "set_id"), one_in) == 0
+    own = F.array(F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
+    block = F.explode(F.when(stands, F.sequence(F.lit(0), blocks - 1)).otherwise(own)).alias("block")
+    return members.select("node", "set_id", block).select(F.xxhash64("node", "block").alias("node"), "set_id")
+
+
+def _with_main_group(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large nodes with n_main and main_load of the largest linked group of their node, and whether they are outside it."""
+    roots = connected_components(links).withColumnRenamed("id", "set_id")
+    rooted = members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    groups = rooted.groupBy("node", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
+    main = groups.groupBy("node").agg(F.max(F.struct("n", "load", "root")).alias("main"))
+    found = rooted.join(main, "node").withColumn("outside", F.col("root") != F.col("main.root"))
+    return found.select(*members.columns, "outside", F.col("main.n").alias("n_main"), F.col("main.load").alias("main_load"))
+
+
+def _rest_with_group(members: DataFrame, node_sets: int, node_load: int) -> DataFrame:
+    """(node, set_id) in which every set outside its node's main group meets every set of that group."""
+    outside = _blocks(F.col("n_sets") - F.col("n_main"), F.col("load") - F.col("main_load"), node_sets, node_load)
+    inside = _blocks(F.col("n_main"), F.col("main_load"), node_sets, node_load)
+    own = F.pmod(F.xxhash64("set_id"), F.when(F.col("outside"), outside).otherwise(inside)).cast("int").alias("own")
+    met = members.filter("n_main < n_sets").select("node", "set_id", "outside", own, _others(F.when(F.col("outside"), inside).otherwise(outside)))
+    pair = F.when(F.col("outside"), F.struct(F.col("own").alias("a"), F.col("other").alias("b"))).otherwise(F.struct(F.col("other").alias("a"), F.col("own").alias("b")))
+    return met.select(F.xxhash64("node", F.lit("rest"), pair).alias("node"), "set_id")
+
+
+def _links(described: DataFrame, compare: Callable[[DataFrame], DataFrame], node_sets: int, node_load: int) -> DataFrame:
+    """Links between sets; `compare` finds those within nodes, which get at most about `node_sets` sets and `node_load` word runs."""
     sets = described.filter("set_id is not null")
     members = sets.select("set_id", "n_shingles", F.explode("nodes").alias("node")).distinct()
     is_large = (F.col("n_sets") > node_sets) | (F.col("load") > node_load)
-    found = []
+    found, links = [], []
     for level in range(MOST_LEVELS + 1):
         sizes = stored(_node_sizes(members))
         found.append(members.join(sizes.filter(~is_large), "node").select("node", "set_id"))
         large = sizes.filter(is_large)
         if large.isEmpty():
             break
-        members = members.join(large, "node")
-        if level < MOST_LEVELS:  # branch on, into one child for each of several tokens
+        members = members.join(large.select("node", "n_sets", "load"), "node")
+        if level < MOST_LEVELS:
+            links.append(stored(compare(_in_blocks(members, node_sets, node_load))))
+            members = stored(_with_main_group(members, links[-1]))
+            is_group = 2 * F.col("n_main") >= F.col("n_sets")
+            found.append(_rest_with_group(members.filter(is_group), node_sets, node_load))
+            rest = members.filter(is_group & F.col("outside")).select("set_id", "n_shingles", F.xxhash64("node", F.lit("rest")).alias("node"))
+            # the others branch on, into one child for each of several tokens
             tokens = sets.select("set_id", "tokens").dropDuplicates(["set_id"])
             child = F.xxhash64("node", "branch")
             token = F.get("tokens", F.pmod(child, F.lit(TOKENS)).cast("int"))
             branches = F.explode(F.array(*map(F.lit, range(CHILDREN)))).alias("branch")
-            members = members.join(tokens, "set_id").select("*", branches)
-            members = stored(members.select("set_id", "n_shingles", F.xxhash64(child, token).alias("node")))
-        else:  # copies that no token tells apart: blocks of the node, each with each
-            blocks = F.ceil(2 * F.greatest(F.col("n_sets") / node_sets, F.col("load") / node_load)).cast("int")
+            branched = members.filter(~is_group).join(tokens, "set_id").select("*", branches)
+            members = stored(branched.select("set_id", "n_shingles", F.xxhash64(child, token).alias("node")).union(rest))
+        else:  # sets that no token tells apart: blocks of the node, each with each
+            blocks = _blocks(F.col("n_sets"), F.col("load"), node_sets, node_load)
             own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-            other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-            pairs = members.select("node", "set_id", own.alias("own"), other)
+            pairs = members.select("node", "set_id", own.alias("own"), _others(blocks))
             found.append(pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "set_id"))
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.union(more)
-    return nodes
+    return reduce(DataFrame.union, [compare(reduce(DataFrame.union, found)), *links])
 
 
 def linked_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -196,13 +241,16 @@ def _grouped(docs: DataFrame, shingle: int = 5, similarity: float = 0.8, trees:
     """(doc_id, n_shingles, set_id, component_id, kept_set) by row; kept_set is the set that stands for the group."""
     docs = docs.select("doc_id", "text")
     described = stored(docs.mapInArrow(_describe(shingle, trees), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, tokens array<int>, nodes array<long>"))
-    nodes = _small_nodes(described, node_sets, node_load).groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
     speaker = described.groupBy("set_id").agg(F.min("doc_id").alias("speaker"))
-    wanted = speaker.join(nodes, "set_id")
-    texts = docs.join(wanted, docs.doc_id.eqNullSafe(wanted.speaker)).select("text", "set_id", "nodes")
-    sets = texts.mapInArrow(_sets_of_nodes(shingle), "set_id long, nodes array<long>, shingles binary")
-    members = sets.select(F.explode("nodes").alias("node"), "set_id", "shingles")
-    links = members.repartition("node").sortWithinPartitions("node").mapInArrow(_compare(similarity), "a long, b long")
+
+    def compare(nodes: DataFrame) -> DataFrame:
+        wanted = speaker.join(nodes.groupBy("set_id").agg(F.collect_set("node").alias("nodes")), "set_id")
+        texts = docs.join(wanted, docs.doc_id.eqNullSafe(wanted.speaker)).select("text", "set_id", "nodes")
+        sets = texts.mapInArrow(_sets_of_nodes(shingle), "set_id long, nodes array<long>, shingles binary")
+        members = sets.select(F.explode("nodes").alias("node"), "set_id", "shingles")
+        return members.repartition("node").sortWithinPartitions("node").mapInArrow(_compare(similarity), "a long, b long")
+
+    links = _links(described, compare, node_sets, node_load)
     roots = connected_components(links).withColumnRenamed("id", "set_id")
     rooted = speaker.filter("set_id is not null").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = rooted.groupBy("root").agg(F.min(F.struct(F.col("speaker").isNull().alias("unnamed"), "speaker", "set_id")).alias("least"))
