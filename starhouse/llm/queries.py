@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.llm.hard_negatives import mine_hard_negatives
 from starhouse.llm.main_text import extract_main_text
+from starhouse.llm.merkle import add_proofs, fold_proof, proof_digest, row_digest
 from starhouse.llm.near_duplicates import near_duplicate_groups
 from starhouse.llm.nearest import nearest_by_inner_product
 from starhouse.llm.packing import pack_pieces, token_pieces
 from starhouse.llm.pieces import decode_texts, encode_texts
 from starhouse.llm.quality_model import fit_quality, score_quality
 from starhouse.llm.quality_rules import apply_quality_rules
+from starhouse.llm.sharding import assign_shards
 from starhouse.llm.substrings import remove_repeated_passages
 from starhouse.llm.token_matrices import pack_token_matrices
 from starhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -71,12 +74,17 @@ def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return pack_token_matrices(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best matches among all embeddings for every twentieth one, by whole-number inner product."""
+def _whole_vectors(spark: SparkSession, folder: str, scale: int) -> DataFrame:
+    """All embeddings without a null or non-finite component, scaled and rounded down, as (id, label, vector)."""
     wide = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(wide, lambda x: F.floor(64 * x)).alias("vector")
-    vectors = read_table(spark, folder, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), whole)
+    whole = F.transform(wide, lambda x: F.floor(scale * x)).alias("vector")
+    return read_table(spark, folder, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), "label", whole)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one, by whole-number inner product."""
+    vectors = _whole_vectors(spark, folder, 64).drop("label")
     return nearest_by_inner_product(vectors, F.col("id") % 20 == 0, k=20).withColumnRenamed("id", "vec_id")
 
 
@@ -98,3 +106,31 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The ids of all documents, part by part, with their number and the checksum of the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
     return decode_texts(encode_texts(read_table(spark, folder, "documents"), model), model).drop("text")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding.
+
+    A seventh of the labels is moved on by one, so that close vectors with unlike labels exist."""
+    label = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_whole_vectors(spark, folder, 256).withColumn("label", label), F.col("id") % 50 == 0)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest, roots and proof of each document, and whether the proof still holds after every seventh one, by
+    checksum of its id, had its n_chars changed."""
+    docs, fields = read_table(spark, folder, "documents"), ("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    shown = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields]
+    leaves = docs.select("doc_id", "lang", row_digest(*map(F.col, fields)).alias("leaf"), F.when(changed, row_digest(*shown)).alias("shown"))
+    proven = add_proofs(leaves, "lang", "doc_id", "leaf").withColumn("folded_root", fold_proof(F.coalesce("shown", "leaf"), F.col("proof")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty contiguous shards of all documents with nearly as many bytes of text each."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.octet_length("text").alias("bytes"), F.crc32("text").alias("text_crc32"))
+    return assign_shards(docs, F.col("bytes") + 16, 40).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
