@@ -164,6 +164,16 @@ def elite_review_candidates(reviews: DataFrame, elite_years: DataFrame) -> DataF
     )
 
 
+def waiting_reviews(reviews: DataFrame, elite_years: DataFrame) -> DataFrame:
+    """Reviews that would enter the review table if their author became elite, cleaned and without a year."""
+    authors = elite_years.select("user_id").distinct()
+    waiting = reviews.where(F.col("text").isNotNull() & (F.length("text") < MAX_TEXT_CHARS) & F.col("user_id").isNotNull())
+    cleaned = {"text": letters_only(F.col("text")), "date": F.to_date("date")}
+    return waiting.join(authors, "user_id", "left_anti").select(
+        *[cleaned.get(c, F.col(c)).alias(c) for c in REVIEW_COLUMNS if c != "year"]
+    )
+
+
 SURVIVOR_ORDER = ("user_id", "year", "business_id", "stars", "useful", "text", "date")
 
 

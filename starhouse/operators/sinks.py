@@ -4,7 +4,9 @@ Replacement without a transactional table format works by versions. A table's ro
 written to a new ``version=<id>`` folder, and only when that write has finished is a
 commit record written next to it. Readers take the newest committed version, so a job
 stopped midway leaves the previous contents visible and never a mix; nothing is deleted
-or overwritten in place. A warehouse load commits all nine tables with one record.
+or overwritten in place. A warehouse load commits all nine tables with one record, which
+names the folders of each table: an update adds a folder to a table that only grows, and
+names the old ones of a table that it leaves alone.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +64,17 @@ def _write_new(df: DataFrame, path: str) -> None:
 
 
 _COMMIT_SCHEMA = "table_name string, row_count bigint"
+_RECORD_SCHEMA = f"{_COMMIT_SCHEMA}, folders array<string>, brought array<string>, version string"
 
 
 def _commit(path: str, counts: DataFrame) -> None:
-    counts.select("table_name", F.col("row_count").cast("bigint")).coalesce(1).write.mode("errorifexists").parquet(path)
+    counts.withColumn("row_count", F.col("row_count").cast("bigint")).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
-def _row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def _row_counts(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
     """(table_name, row_count) read back from written tables."""
     frames = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        read_folders(spark, p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n, p in paths.items()
     ]
     out = frames[0]
@@ -91,6 +95,11 @@ def _latest(spark: SparkSession, commits: str) -> str | None:
     return None if row is None else row["v"]
 
 
+def read_folders(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
+    """The rows of one folder, or of all folders of a table that grew."""
+    return spark.read.parquet(folders) if isinstance(folders, str) else spark.read.parquet(*folders)
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Replace table ``name`` under ``root`` with the rows of ``df``, all or nothing, and
     return the table read back."""
@@ -106,8 +115,9 @@ def name_table(stored: DataFrame, name: str) -> None:
     """Make stored rows readable as ``name`` in the session's catalog. The view is switched to
     them in one step, so readers by name see the old contents or the new ones, never both."""
     spark = stored.sparkSession
-    folder = stored.inputFiles()[0].rsplit("/", 1)[0]
-    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{folder}`")
+    folders = sorted({file.rsplit("/", 1)[0] for file in stored.inputFiles()})
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {rows}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -125,11 +135,17 @@ def write_versioned(df: DataFrame, root: str, name: str, version: str) -> str:
     return path
 
 
-def commit_load(spark: SparkSession, root: str, version: str, paths: Mapping[str, str]) -> DataFrame:
+def commit_load(
+    spark: SparkSession, root: str, version: str, paths: Mapping[str, str | Sequence[str]], brought: Sequence[str] = ()
+) -> DataFrame:
     """Commit a multi-table version after all its tables are written; returns the row
-    counts read back from the written tables."""
+    counts read back from the written tables. ``brought`` names the inputs it holds."""
     commit = f"{root.rstrip('/')}/loads/version={version}"
-    _commit(commit, _row_counts(spark, paths))
+    below = {n: [x.removeprefix(root.rstrip("/")) for x in ([p] if isinstance(p, str) else p)] for n, p in paths.items()}
+    folders = F.create_map(*[x for n, own in below.items() for x in (F.lit(n), F.array(*map(F.lit, own)))])
+    inputs = F.array(*map(F.lit, brought)).cast("array<string>")
+    counts = _row_counts(spark, paths).withColumn("folders", folders[F.col("table_name")])
+    _commit(commit, counts.withColumn("brought", inputs))
     return spark.read.schema(_COMMIT_SCHEMA).parquet(commit)
 
 
@@ -137,6 +153,26 @@ def latest_load(spark: SparkSession, root: str) -> str | None:
     return _latest(spark, f"{root.rstrip('/')}/loads")
 
 
+@dataclass(frozen=True)
+class LoadRecord:
+    """What a committed load consists of: the folders of each table, and the inputs it holds."""
+
+    version: str
+    folders: dict[str, list[str]]
+    brought: list[str]
+
+
+def load_record(spark: SparkSession, root: str) -> LoadRecord | None:
+    """The record of the newest committed load under ``root`` (one short row per table)."""
+    version = latest_load(spark, root)
+    if version is None:
+        return None
+    rows = spark.read.schema(_RECORD_SCHEMA).parquet(f"{root.rstrip('/')}/loads").where(F.col("version") == version).collect()
+    top = root.rstrip("/")
+    folders = {r.table_name: [top + f for f in r.folders or [table_path("", r.table_name, version)]] for r in rows}
+    return LoadRecord(version, folders, rows[0].brought or [])
+
+
 def with_bloom_filters(writer, columns: Sequence[str]):
     """Ask the Parquet writer for bloom filters on ``columns``, sized from the values each
     row group actually holds (a fixed-size filter costs about 1 MB per column and row

@@ -47,7 +47,7 @@ REPORTS: dict[str, Callable[[Warehouse, Selection], DataFrame]] = {
     "yearly_reviews": lambda wh, s: reports.yearly_reviews(wh, s.state),
     "elite_rating_by_state": lambda wh, _: reports.elite_rating_by_state(wh),
     "elite_reviews_by_state": lambda wh, _: reports.elite_reviews_by_state(wh),
-    "business_review_summary": lambda wh, _: reports.business_review_summary(wh),
+    "business_review_summary": lambda wh, _: reports.state_review_summary(wh),
     "state_category_cube": lambda wh, _: reports.state_category_cube(wh),
 }
 
@@ -55,7 +55,8 @@ REPORTS: dict[str, Callable[[Warehouse, Selection], DataFrame]] = {
 def refresh_dashboard(wh: Warehouse, root: str, selection: Selection, parallel_reports: int = 4) -> DataFrame:
     """Run every report, replace its stored rows under ``root`` and return control totals.
 
-    Reports run as concurrent Spark jobs. The summary view is pointed at its new rows. The
+    Reports run as concurrent Spark jobs. The summary view is pointed at its new rows, and a
+    temporary view of its name, which would hide it, is dropped. The
     result has a row per report and column: its rows, filled values and, for numbers, their sum."""
 
     def run(name: str) -> DataFrame:
@@ -63,6 +64,7 @@ def refresh_dashboard(wh: Warehouse, root: str, selection: Selection, parallel_r
 
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         stored = dict(zip(REPORTS, pool.map(run, REPORTS)))
+    stored["business_review_summary"].sparkSession.catalog.dropTempView(reports.SUMMARY_VIEW)
     name_table(stored["business_review_summary"], reports.SUMMARY_VIEW)
     totals = [
         column_totals(df).select(F.lit(name).alias("report"), "column_name", F.col("row_count").alias("result_rows"), "filled", "total")

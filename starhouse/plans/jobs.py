@@ -16,7 +16,7 @@ from starhouse.functions.keys import surrogate_key_value
 from starhouse.operators import dimensions as dims
 from starhouse.operators import integrity, quality
 from starhouse.operators.facts import fact_tendency as build_fact
-from starhouse.operators.sinks import conform_types, latest_load, replace_table
+from starhouse.operators.sinks import conform_types, load_record, replace_table
 from starhouse.plans import insights, load, reports
 from starhouse.plans.dashboard import Selection, refresh_dashboard
 from starhouse.plans.storage import job_dir
@@ -123,15 +123,21 @@ def approx_elite_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh under the shared folder; returns the nine committed row counts."""
-    result = load.load_warehouse(_sources(spark, source_dir), job_dir(spark, "warehouse", source_dir))
-    return result.row_counts
+    return _load(spark, source_dir).row_counts
+
+
+def _load(spark: SparkSession, source_dir: str) -> load.LoadResult:
+    sources = _sources(spark, source_dir)
+    return load.load_warehouse(sources, job_dir(spark, "warehouse", source_dir), source_state=sources.state())
 
 
 def _stored_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The newest warehouse stored from these sources; loads it if there is none yet."""
+    """The newest warehouse stored from these sources; loads it if there is none yet or if the
+    source files have changed since."""
     root = job_dir(spark, "warehouse", source_dir)
-    if latest_load(spark, root) is None:
-        return load.load_warehouse(_sources(spark, source_dir), root).warehouse
+    record = load_record(spark, root)
+    if record is None or record.brought != [_sources(spark, source_dir).state()]:
+        return _load(spark, source_dir).warehouse
     return load.read_warehouse(spark, root)
 
 

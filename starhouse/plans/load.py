@@ -24,11 +24,11 @@ from starhouse.operators.sinks import (
     commit_load,
     conform_types,
     jdbc_column_types,
-    latest_load,
+    load_record,
     name_table,
     new_version,
+    read_folders,
     replace_table,
-    table_path,
     write_clustered,
     write_versioned,
 )
@@ -44,16 +44,24 @@ class LoadResult:
     row_counts: DataFrame
     warehouse: Warehouse
     checkins: DataFrame
+    checkin_rows: int
 
 
-def load_warehouse(sources: RawInputs, root: str, parallel_writes: int = 4) -> LoadResult:
+# What updates need besides the nine tables: reviews whose author isn't elite yet, and each elite author's first year.
+UPKEEP_TABLES = ("waiting_review", "elite_author")
+
+
+def load_warehouse(
+    sources: RawInputs, root: str, parallel_writes: int = 4, updatable: bool = False, source_state: str = ""
+) -> LoadResult:
     """Build and replace all nine tables under ``root``; return the committed row counts.
 
     The eight tables that do not depend on each other are written as concurrent Spark
     jobs (``parallel_writes`` at a time), so small dimension jobs do not leave the
     cluster idle; the fact is then built from the stored review, elite, bridge and
-    business tables. The check-in log gets its ids (``dim_checkin``) but is not
-    written: no warehouse table refers to it."""
+    business tables. The check-in log gets its ids (``dim_checkin``) and is counted, but not
+    written: no warehouse table refers to it. ``updatable`` also stores what
+    :func:`plans.update.update_warehouse` needs; ``source_state`` is kept with the commit record."""
     spark = sources.businesses.sparkSession
     b = sources.businesses
     version = new_version()
@@ -67,23 +75,29 @@ def load_warehouse(sources: RawInputs, root: str, parallel_writes: int = 4) -> L
         "review": dims.dim_review(sources.reviews, sources.elite_years),
         "elite": dims.dim_elite(sources.elite_years, sources.reviewers),
     }
+    if updatable:
+        independent["waiting_review"] = dims.waiting_reviews(sources.reviews, sources.elite_years)
+        independent["elite_author"] = dims.elite_first_year(sources.elite_years)
+    checkins = dims.dim_checkin(sources.checkins)
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        counted = pool.submit(lambda: checkins.agg(F.count("checkin_id")).first()[0])
         futures = {n: pool.submit(write_versioned, df, root, n, version) for n, df in independent.items()}
         paths = {n: f.result() for n, f in futures.items()}
+        checkin_rows = counted.result()
     stored = {n: spark.read.parquet(p) for n, p in paths.items()}
     fact = fact_tendency(stored["business"], stored["review"], stored["elite"], stored["business_category"])
     paths["tendency"] = write_versioned(fact, root, "tendency", version)
-    counts = commit_load(spark, root, version, paths)
+    counts = commit_load(spark, root, version, paths, [source_state]).where(~F.col("table_name").isin(*UPKEEP_TABLES))
     warehouse = Warehouse.from_tables({n: spark.read.parquet(p) for n, p in paths.items()})
-    return LoadResult(version, counts, warehouse, dims.dim_checkin(sources.checkins))
+    return LoadResult(version, counts, warehouse, checkins, checkin_rows)
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The newest committed warehouse under ``root``."""
-    version = latest_load(spark, root)
-    if version is None:
+    record = load_record(spark, root)
+    if record is None:
         raise FileNotFoundError(f"no committed warehouse under {root}")
-    return Warehouse.from_tables({n: spark.read.parquet(table_path(root, n, version)) for n in WAREHOUSE_TABLES})
+    return Warehouse.from_tables({n: read_folders(spark, record.folders[n]) for n in WAREHOUSE_TABLES})
 
 
 def name_warehouse(wh: Warehouse) -> None:

@@ -365,16 +365,20 @@ def elite_reviews_by_state(wh: Warehouse) -> DataFrame:
     )
 
 
-def business_review_summary(wh: Warehouse) -> DataFrame:
-    """Review activity per state over businesses with a fact row, no filter; also
-    registered as the temporary view ``BusinessReviewSummary``."""
+def state_review_summary(wh: Warehouse) -> DataFrame:
+    """Review activity per state over businesses with a fact row, no filter."""
     rows = _state_activity(wh)
-    summary = rows.groupBy("state").agg(
+    return rows.groupBy("state").agg(
         F.sum(_joined_rows()).cast("bigint").alias("joined_rows"),
         F.coalesce(F.sum("useful_k"), F.lit(0)).cast("bigint").alias("useful_reviews"),
         F.coalesce(F.sum("not_useful_k"), F.lit(0)).cast("bigint").alias("not_useful_reviews"),
         F.coalesce(F.sum("joined"), F.lit(0)).cast("bigint").alias("total_reviews"),
     )
+
+
+def business_review_summary(wh: Warehouse) -> DataFrame:
+    """:func:`state_review_summary`, also registered as the temporary view ``BusinessReviewSummary``."""
+    summary = state_review_summary(wh)
     summary.createOrReplaceTempView(SUMMARY_VIEW)
     return summary.sparkSession.table(SUMMARY_VIEW)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starhouse.sources.schemas import SOURCE_SCHEMAS
 
@@ -36,6 +38,14 @@ def source_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def file_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when files under ``paths`` are replaced, added or removed. Only
+    their names, sizes and times are looked at."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    return "-".join(map(str, state.agg(F.count("h"), F.sum("h")).first()))
+
+
 @dataclass(frozen=True)
 class Sources:
     """The five raw inputs of the warehouse, as lazy DataFrames."""
@@ -61,6 +71,10 @@ class SourceFolder:
             self._tables[name] = read_parquet(self._spark, source_path(self._dir, name), SOURCE_SCHEMAS[name])
         return self._tables[name]
 
+    def state(self) -> str:
+        """A short text that changes when the folder's files do."""
+        return file_state(self._spark, [source_path(self._dir, name) for name in SOURCE_SCHEMAS])
+
     businesses = property(lambda self: self._table("businesses"))
     checkins = property(lambda self: self._table("checkins"))
     reviewers = property(lambda self: self._table("reviewers"))

@@ -29,8 +29,10 @@ def test_refresh_reports_every_column_with_the_given_selection(spark, stored, sc
     assert got["category_rating_points", "rating"] == (len(expected), len(expected), sum(r.rating for r in expected))
     assert got["rating_by_state", "state"][2] is None
     assert spark.table("tendency").count() == 4
-    spark.catalog.dropTempView(reports.SUMMARY_VIEW)
     assert spark.table(reports.SUMMARY_VIEW).count() == 3
+    reports.business_review_summary(stored.__class__.from_sources(golden_sources(spark)))  # its temporary view hides the stored one
+    refresh_dashboard(stored, scratch, Selection("AZ", "Food", "Alpha"))
+    assert not [t for t in spark.catalog.listTables() if t.isTemporary and t.name.lower() == reports.SUMMARY_VIEW.lower()]
 
 
 def test_unknown_selection_is_no_error(stored, scratch):

@@ -9,6 +9,7 @@ from starhouse.operators.dimensions import CATEGORY_NS, dim_checkin
 from starhouse.operators.facts import fact_tendency
 from starhouse.plans import reports as R
 from starhouse.plans.warehouse import Warehouse
+from tests.conftest import normalise
 from tests.fixture import golden_sources
 
 
@@ -152,8 +153,8 @@ def test_checkin_activity(spark, wh):
         ],
         "business_id string, date string",
     )
-    got = sorted(rows(R.checkin_activity(checkins, wh.business), "business_id", "year", "month", "checkins"))
-    assert got == [("b1", 2020, 1, 4), ("b1", 2020, 2, 2), ("b2", 2019, 12, 1)]
+    got = normalise(rows(R.checkin_activity(checkins, wh.business), "business_id", "year", "month", "checkins"))
+    assert got == [("b1", 2020, 1, 4), ("b1", 2020, 2, 2), ("b2", 2019, 12, 1), ("b2", None, None, 1)]
 
 
 def test_elite_year_activity(wh):
@@ -188,11 +189,12 @@ def test_checkin_review_ratio(spark, wh):
         ],
         "business_id string, date string",
     )
-    got = sorted(rows(R.checkin_review_ratio(checkins, wh), "business_id", "year", "month", "checkins", "reviews"))
+    got = normalise(rows(R.checkin_review_ratio(checkins, wh), "business_id", "year", "month", "checkins", "reviews"))
     assert got == [
         ("b1", 2020, 1, 4, 2),
         ("b1", 2020, 2, 2, 0),
         ("b2", 2019, 12, 1, 0),
         ("b2", 2021, 3, 0, 1),
+        ("b2", None, None, 1, 0),
         ("b4", 2021, 4, 0, 1),
     ]
