@@ -17,7 +17,7 @@ from starhouse.operators import dimensions as dims
 from starhouse.operators import integrity, quality
 from starhouse.operators.facts import fact_tendency as build_fact
 from starhouse.operators.sinks import conform_types, load_record, replace_table
-from starhouse.plans import insights, load, reports
+from starhouse.plans import insights, load, nearby, opening, reach, reports
 from starhouse.plans.dashboard import Selection, refresh_dashboard
 from starhouse.plans.storage import job_dir
 from starhouse.plans.warehouse import Warehouse
@@ -349,6 +349,21 @@ def rating_by_category_group(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.rating_by_category_group(src.businesses, parents, Warehouse.from_sources(src), folder)
 
 
+def elite_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different elite authors of every state and label, from the stored authors of each business."""
+    src, folder = _sources(spark, source_dir), job_dir(spark, "elite_reach", source_dir)
+    wh = Warehouse.from_sources(src)
+    return reach.elite_reach(src.businesses, wh, reach.store_elite_authors(wh, folder))
+
+
+def open_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return opening.open_businesses(_wh(spark, source_dir).business)
+
+
+def nearby_competitors(spark: SparkSession, source_dir: str, radius_km: float = 100) -> DataFrame:
+    return nearby.nearby_competitors(_sources(spark, source_dir).businesses, job_dir(spark, "nearby", source_dir), radius_km)
+
+
 # Streaming
 
 

@@ -5,6 +5,7 @@ import pytest
 from starhouse.operators import warehouse_sql as W
 from starhouse.plans import insight_sql as I
 from starhouse.plans import jobs
+from starhouse.plans import place_sql as P
 from starhouse.plans import report_sql as R
 from tests.conftest import data_dir, duck, normalise
 
@@ -69,6 +70,9 @@ PAIRS = {
     "business_ranking": (jobs.business_ranking, I.BUSINESS_RANKING),
     "business_rating_trend": (jobs.business_rating_trend, I.BUSINESS_RATING_TREND),
     "rating_by_category_group": (jobs.rating_by_category_group, I.RATING_BY_CATEGORY_GROUP),
+    "elite_reach": (jobs.elite_reach, P.ELITE_REACH),
+    "open_businesses": (jobs.open_businesses, P.OPEN_BUSINESSES),
+    "nearby_competitors": (jobs.nearby_competitors, P.NEARBY_COMPETITORS),
 }
 
 # Reports whose row order is part of the result.
