@@ -19,6 +19,7 @@ from starhouse.operators.facts import fact_tendency as build_fact
 from starhouse.operators.sinks import conform_types, load_record, replace_table
 from starhouse.plans import insights, load, nearby, opening, reach, reports
 from starhouse.plans.dashboard import Selection, refresh_dashboard
+from starhouse.plans.report_functions import call_totals, create_report_functions
 from starhouse.plans.storage import job_dir
 from starhouse.plans.warehouse import Warehouse
 from starhouse.sources.files import RawInputs, load_sources, read_parquet, source_path
@@ -165,6 +166,22 @@ def dashboard_refresh(
     return refresh_dashboard(wh, job_dir(spark, "dashboard", source_dir), Selection(state, category, business_name))
 
 
+def report_functions(
+    spark: SparkSession,
+    source_dir: str,
+    states: tuple[str, ...] = ("AZ", "PA", "ZZ"),
+    business_names: tuple[str, ...] = ("Metro Mart", "Quickbite Burgers"),
+    categories: tuple[str, ...] = ("Food", "Pizza"),
+) -> DataFrame:
+    """Make the parameterised reports callable from SQL on the stored warehouse and return control totals of some calls."""
+    create_report_functions(_stored_warehouse(spark, source_dir))
+    by_state = ("state_business_count", "state_avg_review_count", "state_elite_members", "yearly_reviews")
+    calls = [(report, state, state) for report in by_state for state in states]
+    calls += [("monthly_rating", name, name) for name in business_names]
+    calls += [("category_rating_points", label, surrogate_key_value(label, dims.CATEGORY_NS)) for label in categories]
+    return call_totals(spark, calls)
+
+
 def clustered_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store bridge, review and fact clustered on their keys; returns the stored review table."""
     stored = load.store_clustered(_wh(spark, source_dir), job_dir(spark, "clustered", source_dir))
