@@ -43,5 +43,6 @@ def with_results(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, columns in work(batches):
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *(columns[n] for n in added.names)], [*names, *added.names])
+        pa.default_memory_pool().release_unused()  # the process waits for another task, maybe of another step
 
     return frame.mapInArrow(run, T.StructType([*kept, *added.fields]))

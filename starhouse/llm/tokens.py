@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from starhouse.llm.words import Words, split_words
 
-MOST_CACHED = 1_000_000
+MOST_CACHED = 500_000
 _LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
 _SIGN = np.array([i < 128 and chr(i) in '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~' for i in range(256)])
 
@@ -37,9 +37,9 @@ class WordTokenizer:
         split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.characters = _byte_characters()
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
 
-    def _encode(self, part: bytes) -> np.ndarray:
+    def _encode(self, part: bytes) -> bytes:
         text, model = part.decode(), self.tokenizer.model
         if not part.isascii():
             text = self.tokenizer.normalizer.normalize_str(text)
@@ -47,7 +47,7 @@ class WordTokenizer:
         for word in self.pattern.findall(text):
             word = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
             found += [t.id for t in model.tokenize(word)]
-        return np.array(found, np.uint32)
+        return np.array(found, np.uint32).tobytes()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin (one more at the end)."""
@@ -61,8 +61,8 @@ class WordTokenizer:
             if (own := self.known.get(key)) is None:
                 own = self.known[key] = self._encode(data[a:b])
             ids.append(own)
-        sizes = np.array([len(x) for x in ids], np.int64)
-        pool, begin = np.concatenate([np.zeros(0, np.uint32), *ids]), np.cumsum(sizes) - sizes
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        pool, begin = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
         size = sizes[inverse]
         ends = np.concatenate([[0], np.cumsum(size)])
         return pool[np.arange(ends[-1]) + np.repeat(begin[inverse] - ends[:-1], size)], ends[first]
