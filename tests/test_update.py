@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.operators.sinks import load_record, new_version, write_versioned
+from starhouse.plans import jobs
 from starhouse.plans.load import load_warehouse, read_warehouse
 from starhouse.plans.update import fact_changes, update_warehouse
 from starhouse.sources.files import Sources, load_sources
@@ -62,3 +63,14 @@ def test_a_stop_midway_changes_nothing_and_a_plain_load_takes_no_update(spark, s
     assert load_record(spark, scratch).version == version
     with pytest.raises(ValueError, match="updatable"):
         update_warehouse(spark, scratch, given.reviews, given.elite_years, given.reviewers)
+
+
+def test_a_stored_warehouse_is_loaded_again_after_its_files_changed(spark, scratch):
+    given = golden_sources(spark)
+    for name in ("businesses", "checkins", "reviewers", "elite_years", "reviews"):
+        getattr(given, name).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda: {r.result_rows for r in jobs.dashboard_refresh(spark, scratch).where("report = 'state_category_cube'").collect()}
+    before = rows()
+    assert rows() == before
+    given.businesses.where("business_id = 'b1'").write.mode("overwrite").parquet(f"{scratch}/businesses.parquet")
+    assert rows() != before
