@@ -49,6 +49,25 @@ SELECT business_id, name AS business_name, n AS reviews, first_date, last_date,
 FROM line
 """
 
+BUSINESS_RATING_SHIFT = f"""
+WITH {WAREHOUSE_CTES},
+point AS (SELECT b.business_id, date_trunc('month', r.date)::date AS month, r.stars
+          FROM review r JOIN business b ON b.business_id = r.business_id
+          WHERE r.stars IS NOT NULL AND r.date IS NOT NULL),
+whole AS (SELECT business_id, count(*)::hugeint AS n, sum(stars)::hugeint AS s FROM point GROUP BY business_id),
+part AS (SELECT m.business_id, m.month, w.n, w.s, count(*)::hugeint AS n1, sum(p.stars)::hugeint AS s1
+         FROM (SELECT DISTINCT business_id, month FROM point) m JOIN whole w ON w.business_id = m.business_id
+         JOIN point p ON p.business_id = m.business_id AND p.month < m.month
+         GROUP BY m.business_id, m.month, w.n, w.s),
+split AS (SELECT *, (s1 * n - s * n1) * (s1 * n - s * n1) AS gain, n1 * (n - n1) AS size FROM part),
+best AS (SELECT * FROM split a WHERE gain > 0 AND NOT EXISTS (
+           SELECT 1 FROM split b WHERE b.business_id = a.business_id AND (b.gain * a.size > a.gain * b.size
+                  OR (b.gain * a.size = a.gain * b.size AND b.month < a.month))))
+SELECT w.business_id, w.n::bigint AS reviews, b.month AS changed_from,
+       b.s1::double / b.n1::double AS stars_before, (b.s - b.s1)::double / (b.n - b.n1)::double AS stars_after
+FROM whole w LEFT JOIN best b ON b.business_id = w.business_id
+"""
+
 RATING_BY_CATEGORY_GROUP = f"""
 WITH RECURSIVE {TRIMMED_WAREHOUSE_CTES},
 under AS (

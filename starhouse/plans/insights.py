@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +114,47 @@ def business_rating_trend(wh: Warehouse) -> DataFrame:
     )
 
 
+def _best_split(months: pd.Series) -> pd.DataFrame:
+    """The month that parts each list of (month, reviews, stars) best, and what lies before it.
+
+    The squared differences are least where (S1 * n - S * n1)^2 / (n1 * n2) is greatest. Python's
+    whole numbers compare these fractions exactly, however many reviews there are."""
+    found = []
+    for listed in months:
+        listed = sorted(listed, key=lambda m: m["month"])
+        n, total = sum(int(m["n"]) for m in listed), sum(int(m["s"]) for m in listed)
+        best, gain, size, n1, s1 = (None, None, None), 0, 1, 0, 0
+        for month in listed:
+            if n1:
+                new_gain, new_size = (s1 * n - total * n1) ** 2, n1 * (n - n1)
+                if new_gain * size > gain * new_size:
+                    best, gain, size = (n1, s1, month["month"]), new_gain, new_size
+            n1, s1 = n1 + int(month["n"]), s1 + int(month["s"])
+        found.append(best)
+    table = pd.DataFrame(found, columns=["before_reviews", "before_stars", "changed_from"], dtype=object)
+    return table.astype({"before_reviews": "Int64", "before_stars": "Int64"})
+
+
+def business_rating_shift(wh: Warehouse) -> DataFrame:
+    """Per business with dated reviews: the month from which its stars differ most, and the means around it.
+
+    Reviews are added up by month first, so a business has one list of its months, however many
+    reviews it has. The month is NULL if all reviews are of one month or no split changes the mean."""
+    rated = wh.review.where("stars is not null and date is not null").withColumn("month", F.trunc("date", "month").cast("date"))
+    months = rated.groupBy("business_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").cast("bigint").alias("s"))
+    listed = months.groupBy("business_id").agg(
+        F.sum("n").alias("reviews"), F.sum("s").alias("stars"), F.collect_list(F.struct("month", "n", "s")).alias("months")
+    )
+    best_split = F.pandas_udf(_best_split, "before_reviews bigint, before_stars bigint, changed_from date")
+    split = listed.join(wh.business.select("business_id"), "business_id").withColumn("best", best_split("months"))
+    before, stars = F.col("best.before_reviews"), F.col("best.before_stars")
+    return split.select(
+        "business_id", "reviews", "best.changed_from",
+        ratio(stars, before).alias("stars_before"),
+        ratio(F.col("stars") - stars, F.col("reviews") - before).alias("stars_after"),
+    )
+
+
 def labels_above(parents: DataFrame, folder: str) -> DataFrame:
     """(label, above): every label with itself and all labels above it, through any number of levels.
 

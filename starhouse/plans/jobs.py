@@ -358,6 +358,10 @@ def business_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.business_rating_trend(_wh(spark, source_dir))
 
 
+def business_rating_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.business_rating_shift(_wh(spark, source_dir))
+
+
 def rating_by_category_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ratings of the category groups that the table ``category_parents`` leads to."""
     src = _sources(spark, source_dir)

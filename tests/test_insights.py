@@ -1,6 +1,7 @@
 """Hand-worked results of the analyses. All rows are made up for the tests."""
 
 from datetime import date
+from types import SimpleNamespace
 
 from starhouse.plans import insights
 from starhouse.plans.reports import checkin_activity
@@ -42,3 +43,19 @@ def test_unreadable_check_ins_are_counted_without_a_month(spark):
     businesses = spark.createDataFrame([("a",)], "business_id string")
     got = {tuple(r) for r in checkin_activity(checkins, businesses).collect()}
     assert got == {("a", 2020, 1, 1), ("a", None, None, 2)}
+
+
+def test_rating_shift_takes_the_earliest_of_equal_splits(spark):
+    months = {"a": [(1, 5), (2, 3), (3, 5)], "b": [(1, 4), (2, 4)], "c": [(7, 1), (7, 5)], "d": [(1, 1), (2, 1), (3, 5), (3, 4)]}
+    reviews = [(b, s, date(2020, m, 9)) for b, listed in months.items() for m, s in listed] + [("a", None, date(2021, 1, 1)), ("zz", 1, date(2020, 1, 1))]
+    wh = SimpleNamespace(
+        review=spark.createDataFrame(reviews, "business_id string, stars int, date date"),
+        business=spark.createDataFrame([(b,) for b in [*months, "unseen"]], "business_id string"),
+    )
+    got = {r.business_id: (r.reviews, r.changed_from, r.stars_before, r.stars_after) for r in insights.business_rating_shift(wh).collect()}
+    assert got == {
+        "a": (3, date(2020, 2, 1), 5.0, 4.0),
+        "b": (2, None, None, None),
+        "c": (2, None, None, None),
+        "d": (4, date(2020, 3, 1), 1.0, 4.5),
+    }

@@ -69,6 +69,7 @@ PAIRS = {
     "review_word_ratings": (jobs.review_word_ratings, I.REVIEW_WORD_RATINGS),
     "business_ranking": (jobs.business_ranking, I.BUSINESS_RANKING),
     "business_rating_trend": (jobs.business_rating_trend, I.BUSINESS_RATING_TREND),
+    "business_rating_shift": (jobs.business_rating_shift, I.BUSINESS_RATING_SHIFT),
     "rating_by_category_group": (jobs.rating_by_category_group, I.RATING_BY_CATEGORY_GROUP),
     "elite_reach": (jobs.elite_reach, P.ELITE_REACH),
     "open_businesses": (jobs.open_businesses, P.OPEN_BUSINESSES),
